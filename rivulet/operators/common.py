@@ -1,0 +1,21 @@
+"""Helpers shared by several operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sides joined as broadcasts must be proven small: at most this many rows.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The count runs on the small side only (registries, slot lists, per-key
+    statistics). Beyond the bound the frame is returned unchanged and Spark
+    plans a shuffle join, which adaptive execution may still convert at run
+    time from the actual sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
