@@ -43,10 +43,9 @@ def parse_labels(line: Column, label_key: str = SERVICE_LABEL) -> Column:
     return parse_object(line, labels_schema(label_key))
 
 
-def status_of(line: Column, parsed: Column, label_key: str = SERVICE_LABEL) -> Column:
-    """Status of a stripped line given its :func:`parse_labels` result."""
+def _status(guard: Column, parsed: Column, label_key: str) -> Column:
     service = parsed["labels"][label_key]
-    valid = single_value(line) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    valid = guard & parsed.isNotNull() & parsed[CORRUPT].isNull()
     return (
         F.when(~valid, F.lit(PARSE_ERROR))
         .when(service.isNull() | (service == ""), F.lit(UNCATEGORIZED))
@@ -54,18 +53,7 @@ def status_of(line: Column, parsed: Column, label_key: str = SERVICE_LABEL) -> C
     )
 
 
-def category_of(status: Column, parsed: Column, label_key: str = SERVICE_LABEL) -> Column:
-    """The service name of a categorized line, else null."""
-    return F.when(status == CATEGORIZED, parsed["labels"][label_key])
-
-
-def missing_reason(line: Column, parsed: Column, label_key: str = SERVICE_LABEL) -> Column:
-    """Why an uncategorized line has no service name.
-
-    ``no_labels`` (absent), ``null_labels`` (null), ``no_service`` (labels lacks
-    the member), ``null_service`` (member is null) or ``empty_service`` (``""``).
-    Only meaningful for lines classified ``uncategorized``.
-    """
+def _missing_reason(line: Column, parsed: Column, label_key: str) -> Column:
     labels = parsed["labels"]
     service = labels[label_key]
     has_labels = F.array_contains(F.json_object_keys(line), "labels")
@@ -79,6 +67,30 @@ def missing_reason(line: Column, parsed: Column, label_key: str = SERVICE_LABEL)
     )
 
 
+def classification(line: Column, label_key: str = SERVICE_LABEL, with_reason: bool = False) -> Column:
+    """``struct<status, category[, reason]>`` of a stripped log line.
+
+    The strictness guard and the parse are evaluated once per line and bound
+    to a lambda variable, so the result costs one parse however often its
+    fields are used. ``reason`` (why an uncategorized line has no service:
+    ``no_labels``, ``null_labels``, ``no_service``, ``null_service`` or
+    ``empty_service``) is only computed for uncategorized lines.
+    """
+    inputs = F.struct(single_value(line).alias("g"), parse_labels(line, label_key).alias("p"))
+
+    def decide(s: Column) -> Column:
+        status = _status(s["g"], s["p"], label_key)
+        fields = [
+            status.alias("status"),
+            F.when(status == CATEGORIZED, s["p"]["labels"][label_key]).alias("category"),
+        ]
+        if with_reason:
+            fields.append(F.when(status == UNCATEGORIZED, _missing_reason(line, s["p"], label_key)).alias("reason"))
+        return F.struct(*fields)
+
+    return F.transform(F.array(inputs), decide)[0]
+
+
 def hour_of_path(file_path: Column) -> Column:
     """``YYYY/MM/DD/HH``: the hour of receipt encoded in a log file path."""
     return F.substring(file_path, 1, 13)

@@ -51,34 +51,43 @@ def parse_review_fields(text: Column) -> Column:
     return parse_object(text, REVIEW_FIELDS)
 
 
-def reject_reason(text: Column, parsed: Column) -> Column:
-    """The first reason a decoded payload is invalid, or null when it is a valid review."""
+def _reason(utf8: Column, guard: Column, parsed: Column) -> Column:
     url, review, post_time = parsed["url"], parsed["review"], parsed["post_time"]
-    json_ok = single_value(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    json_ok = guard & parsed.isNotNull() & parsed[CORRUPT].isNull()
     review_kind = F.schema_of_variant(review)
     wrong = (
         (F.schema_of_variant(url) != "STRING")
-        | ~(review_kind.isin(*_INTEGER_KINDS) | review_kind.startswith("DECIMAL") | (review_kind.isin("DOUBLE", "FLOAT")))
+        | ~(review_kind.isin(*_INTEGER_KINDS) | review_kind.startswith("DECIMAL") | review_kind.isin("DOUBLE", "FLOAT"))
         | ~F.schema_of_variant(post_time).isin(*_INTEGER_KINDS)
     )
     return (
-        F.when(~is_utf8(text), F.lit(NOT_UTF8))
+        F.when(~utf8, F.lit(NOT_UTF8))
         .when(~json_ok, F.lit(BAD_JSON))
         .when(_absent(url) | _absent(review) | _absent(post_time), F.lit(MISSING_FIELD))
         .when(wrong, F.lit(WRONG_TYPE))
     )
 
 
-def review_url(parsed: Column) -> Column:
-    return F.variant_get(parsed["url"], "$", "string")
+def decoded_review(payload: Column) -> Column:
+    """``struct<reason, url, score, post_time>`` of a payload; the fields are null unless it is valid.
 
-
-def review_score(parsed: Column) -> Column:
-    return F.variant_get(parsed["review"], "$", "double")
-
-
-def review_post_time(parsed: Column) -> Column:
-    return F.variant_get(parsed["post_time"], "$", "bigint")
+    UTF-8 check, strictness guard and parse are evaluated once per payload and
+    bound to a lambda variable, so using several fields costs one parse.
+    """
+    text = decode_payload(payload)
+    inputs = F.struct(is_utf8(text).alias("u"), single_value(text).alias("g"), parse_review_fields(text).alias("p"))
+
+    def decide(s: Column) -> Column:
+        reason = _reason(s["u"], s["g"], s["p"])
+        ok = reason.isNull()
+        return F.struct(
+            reason.alias("reason"),
+            F.when(ok, F.variant_get(s["p"]["url"], "$", "string")).alias("url"),
+            F.when(ok, F.variant_get(s["p"]["review"], "$", "double")).alias("score"),
+            F.when(ok, F.variant_get(s["p"]["post_time"], "$", "bigint")).alias("post_time"),
+        )
+
+    return F.transform(F.array(inputs), decide)[0]
 
 
 # --- encoding -------------------------------------------------------------

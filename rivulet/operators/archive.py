@@ -196,3 +196,23 @@ def synthetic_reviews(urls: DataFrame, n: int, seed: int, start_ms: int, end_ms:
     )
     return gen.join(F.broadcast(urls), "idx").select("id", "url", "score", "post_time")
 
+
+
+def compaction_layout(archive: DataFrame, target_bytes: int, row_bytes: int) -> DataFrame:
+    """Assign every row a file of its day so that each day is cut into files near ``target_bytes``.
+
+    Per-day row counts (one row per day) give the number of files per day;
+    each row then draws its file from a hash of its own values, so files of
+    one day get similar sizes and the same input always gives the same layout.
+    ``_file`` numbers all files of all days ``0..total-1``.
+    """
+    from rivulet.operators.common import bounded_broadcast
+
+    per_day = archive.groupBy("archive_day").agg(F.count("*").alias("_rows"))
+    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(row_bytes) / F.lit(target_bytes))).cast("bigint")
+    first = F.sum("_files").over(Window.orderBy("archive_day").rowsBetween(Window.unboundedPreceding, -1))
+    plan = bounded_broadcast(per_day.select("archive_day", files.alias("_files"))
+                             .withColumn("_first", F.coalesce(first, F.lit(0)).cast("bigint")))
+    h = F.xxhash64(*[F.col(c) for c in archive.columns])
+    return archive.join(plan, "archive_day").withColumn(
+        "_file", F.col("_first") + F.pmod(h, F.col("_files"))).drop("_files", "_first")

@@ -19,3 +19,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a narrow batch scan over all cores before CPU-heavy parsing.
+
+    A scan with fewer splits than the default parallelism is small (each split
+    is at most ``spark.sql.files.maxPartitionBytes``), yet parsing it would
+    keep most cores idle. Such input is hash-partitioned on ``keys``, which a
+    later aggregation on the same keys reuses without another exchange.
+    Inputs with enough splits, as at scale, are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -18,15 +18,15 @@ from rivulet.functions.json_strict import CORRUPT, parse_object, single_value
 from rivulet.functions.time import path_hour_start, seconds_between
 
 
-def classify_lines(lines: DataFrame, label_key: str = L.SERVICE_LABEL, keep_parsed: bool = False) -> DataFrame:
-    """Add ``line``, ``status`` and ``category`` to every log line. Map-only: no shuffle."""
-    out = (
-        lines.withColumn("line", L.strip_one_cr(F.col("value")))
-        .withColumn("_parsed", L.parse_labels(F.col("line"), label_key))
-        .withColumn("status", L.status_of(F.col("line"), F.col("_parsed"), label_key))
-        .withColumn("category", L.category_of(F.col("status"), F.col("_parsed"), label_key))
-    )
-    return out if keep_parsed else out.drop("_parsed")
+def classify_lines(lines: DataFrame, label_key: str = L.SERVICE_LABEL, with_reason: bool = False) -> DataFrame:
+    """Add ``line``, ``status`` and ``category`` (and ``reason``) to every log line. Map-only: no shuffle.
+
+    The classification is emitted through ``inline`` (a generator), so later
+    filters on ``status`` run on its output instead of being pushed below it
+    and re-evaluating the parse.
+    """
+    with_line = lines.withColumn("line", L.strip_one_cr(F.col("value")))
+    return with_line.select("*", F.inline(F.array(L.classification(F.col("line"), label_key, with_reason))))
 
 
 def entries(classified: DataFrame) -> DataFrame:
@@ -112,11 +112,10 @@ def category_line_counts(classified: DataFrame) -> DataFrame:
         F.count("*").alias("num_lines"), F.min("file_path").alias("first_file"))
 
 
-def missing_reasons(classified_with_parsed: DataFrame, label_key: str = L.SERVICE_LABEL) -> DataFrame:
-    """``reason, num_lines`` for uncategorized lines (needs ``classify_lines(keep_parsed=True)``)."""
+def missing_reasons(classified: DataFrame) -> DataFrame:
+    """``reason, num_lines`` for uncategorized lines (needs ``classify_lines(with_reason=True)``)."""
     return (
-        classified_with_parsed.where(F.col("status") == L.UNCATEGORIZED)
-        .select(L.missing_reason(F.col("line"), F.col("_parsed"), label_key).alias("reason"))
+        classified.where(F.col("status") == L.UNCATEGORIZED)
         .groupBy("reason").agg(F.count("*").alias("num_lines"))
     )
 
@@ -192,15 +191,27 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
+def entry_time(line: Column) -> Column:
+    """``struct<ts>``: the entry's own ``timestamp`` member, when the line is one strict JSON object."""
+    inputs = F.struct(single_value(line).alias("g"),
+                      parse_object(line, T.StructType([T.StructField("timestamp", T.StringType())])).alias("p"))
+
+    def decide(s: Column) -> Column:
+        valid = s["g"] & s["p"].isNotNull() & s["p"][CORRUPT].isNull()
+        text = s["p"]["timestamp"]
+        return F.struct(F.when(valid & text.rlike(TIMESTAMP_PATTERN),
+                               F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))).alias("ts"))
+
+    return F.transform(F.array(inputs), decide)[0]
+
+
 def late_entries(lines: DataFrame) -> DataFrame:
     """Per file, entries received after their own hour and the largest delay in seconds."""
-    line = L.strip_one_cr(F.col("value"))
-    parsed = parse_object(line, T.StructType([T.StructField("timestamp", T.StringType())]))
-    valid = single_value(line) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    text = parsed["timestamp"]
-    ts = F.when(valid & text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
     start = path_hour_start(L.hour_of_path(F.col("file_path")))
-    with_ts = lines.select("file_path", ts.alias("ts"), start.alias("start")).where(F.col("ts").isNotNull())
+    with_ts = (
+        lines.select("file_path", start.alias("start"), F.inline(F.array(entry_time(L.strip_one_cr(F.col("value"))))))
+        .where(F.col("ts").isNotNull())
+    )
     late = F.col("ts") < F.col("start")
     return with_ts.groupBy("file_path").agg(
         F.count("*").alias("num_entries"),

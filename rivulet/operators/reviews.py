@@ -14,16 +14,13 @@ from rivulet.functions.time import hour_start, seconds_between
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``reason`` (null for a valid review) and the typed ``url, score, post_time``."""
-    return (
-        messages.withColumn("_text", R.decode_payload(F.col("payload")))
-        .withColumn("_parsed", R.parse_review_fields(F.col("_text")))
-        .withColumn("reason", R.reject_reason(F.col("_text"), F.col("_parsed")))
-        .withColumn("url", F.when(F.col("reason").isNull(), R.review_url(F.col("_parsed"))))
-        .withColumn("score", F.when(F.col("reason").isNull(), R.review_score(F.col("_parsed"))))
-        .withColumn("post_time", F.when(F.col("reason").isNull(), R.review_post_time(F.col("_parsed"))))
-        .drop("_text", "_parsed")
-    )
+    """Add ``reason`` (null for a valid review) and the typed ``url, score, post_time``.
+
+    The decoded fields come out of ``inline`` (a generator), so a later
+    filter on ``reason`` runs on its output instead of being pushed below it
+    and parsing the payload again.
+    """
+    return messages.select("*", F.inline(F.array(R.decoded_review(F.col("payload")))))
 
 
 def valid_reviews(decoded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from rivulet.functions.text import glob_regex
 from rivulet.operators import logs as ops
 from rivulet.operators import registry as reg
 from rivulet.operators.anomalies import slot_anomalies
-from rivulet.operators.common import bounded_broadcast
+from rivulet.operators.common import bounded_broadcast, spread
 from rivulet.session import use_utc
 from rivulet.sources import fs
 from rivulet.sources.tables import read_table
@@ -36,9 +36,10 @@ def registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.existing_names(read_table(spark, tables_dir, "category_lists"))
 
 
-def _classified(spark, tables_dir, files=None, keep_parsed=False):
+def _classified(spark, tables_dir, files=None, with_reason=False):
     use_utc(spark)
-    return ops.classify_lines(log_lines(spark, tables_dir, files), keep_parsed=keep_parsed)
+    lines = spread(log_lines(spark, tables_dir, files), "file_path", "line_no")
+    return ops.classify_lines(lines, with_reason=with_reason)
 
 
 # --- queries ------------------------------------------------------------------
@@ -61,7 +62,7 @@ def log_status_counts(spark: SparkSession, tables_dir: str, files: str | None =
 def filter_logs(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, files: str | None = None) -> DataFrame:
     """One service's lines verbatim: ``file_path, line_no, value``."""
     use_utc(spark)
-    return ops.filter_category(log_lines(spark, tables_dir, files), category)
+    return ops.filter_category(spread(log_lines(spark, tables_dir, files), "file_path", "line_no"), category)
 
 
 def uncategorized_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def split_lines(classified: DataFrame, registry: DataFrame) -> DataFrame:
 def split_logs_by_service(spark: SparkSession, tables_dir: str, first_hour: str | None = None, last_hour: str | None = None) -> DataFrame:
     """Every registered service's lines by day and hour of receipt, in one scan."""
     use_utc(spark)
-    lines = read_table(spark, tables_dir, "log_lines")
+    lines = spread(read_table(spark, tables_dir, "log_lines"), "file_path", "line_no")
     hour = L.hour_of_path(F.col("file_path"))
     if first_hour:
         lines = lines.where(hour >= first_hour)
@@ -132,11 +133,11 @@ def idle_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uncategorized_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.missing_reasons(_classified(spark, tables_dir, keep_parsed=True))
+    return ops.missing_reasons(_classified(spark, tables_dir, with_reason=True))
 
 
 def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.duplicate_lines(read_table(spark, tables_dir, "log_lines"))
+    return ops.duplicate_lines(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))
 
 
 def category_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float
 
 def late_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return ops.late_entries(read_table(spark, tables_dir, "log_lines"))
+    return ops.late_entries(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))
 
 
 # --- jobs that write ------------------------------------------------------------

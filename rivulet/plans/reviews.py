@@ -17,7 +17,10 @@ from rivulet.operators import archive as A
 from rivulet.operators import hourly as H
 from rivulet.operators import reviews as R
 from rivulet.operators.anomalies import slot_anomalies
-from rivulet.session import use_utc
+from rivulet.operators.common import spread
+from rivulet.schemas import REVIEW_ARCHIVE
+from rivulet.session import new_run_dir, use_utc
+from rivulet.sources import fs
 from rivulet.sources.tables import read_table
 
 DEFAULT_DAY = "20250306"
@@ -26,7 +29,7 @@ DEFAULT_HOUR = 9
 
 def _messages(spark, tables_dir):
     use_utc(spark)
-    return read_table(spark, tables_dir, "review_messages")
+    return spread(read_table(spark, tables_dir, "review_messages"), "message_id")
 
 
 def _archive(spark, tables_dir):
@@ -52,7 +55,8 @@ def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.redelivered(_messages(spark, tables_dir).select("message_id", "publish_time"))
+    use_utc(spark)
+    return R.redelivered(read_table(spark, tables_dir, "review_messages").select("message_id", "publish_time"))
 
 
 def message_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def review_rate_anomalies(spark: SparkSession, tables_dir: str, threshold: float
     """URL-hours whose review count departs from the URL's usual hourly count."""
     counts = reviews(spark, tables_dir).groupBy("url", hour_start(F.col("publish_time")).alias("hour")) \
         .agg(F.count("*").alias("num_reviews"))
-    hours = _messages(spark, tables_dir).select(hour_start(F.col("publish_time")).alias("hour"))
+    hours = read_table(spark, tables_dir, "review_messages").select(hour_start(F.col("publish_time")).alias("hour"))
     first, last = hours.select(F.min("hour")).scalar(), hours.select(F.max("hour")).scalar()
     return slot_anomalies(counts, "url", "hour", "num_reviews", first, last, 3600, threshold)
 
@@ -199,3 +203,41 @@ def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> N
     """Replace the table's partitions for every slot in ``new``; creates the table if needed."""
     new.select(*H.COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("date").parquet(table_path)
+
+
+def run_compact_archive(spark: SparkSession, archive: DataFrame, root: str, target_bytes: int = 128 * 1024 * 1024,
+                        row_bytes: int = 48) -> str:
+    """Rewrite the archive into a new version of ``archive_day=`` folders of files near ``target_bytes``.
+
+    ``row_bytes`` is the expected compressed size of one row. Rows are range
+    partitioned on their assigned file, so each task writes about one file.
+    The version folder is published by Spark's job commit; readers take the
+    newest committed version, so no reader sees a day half written.
+    Returns the version folder.
+    """
+    laid_out = A.compaction_layout(archive, target_bytes, row_bytes)
+    last = laid_out.select(F.max("_file")).first()[0]
+    total = 1 if last is None else int(last) + 1
+    version = f"{root}/{fs.next_version(spark, root)}"
+    (laid_out.repartitionByRange(total, "_file").drop("_file")
+     .write.partitionBy("archive_day").parquet(version))
+    return version
+
+
+def read_archive_version(spark: SparkSession, version: str) -> DataFrame:
+    """Rows of an archive version, ``archive_day`` read back as a string."""
+    return spark.read.schema(REVIEW_ARCHIVE).parquet(version).select(*REVIEW_ARCHIVE.fieldNames())
+
+
+def run_dedup_archive(spark: SparkSession, archive: DataFrame, root: str) -> str:
+    """Write the archive without repeated rows as a new version partitioned by day; returns the version folder."""
+    version = f"{root}/{fs.next_version(spark, root)}"
+    A.distinct_rows(archive).repartition("archive_day", "file_name").write.partitionBy("archive_day").parquet(version)
+    return version
+
+
+def compact_review_archive(spark: SparkSession, tables_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """The archive rewritten into few large files per day, read back from the published version."""
+    version = run_compact_archive(spark, _archive(spark, tables_dir), new_run_dir(spark, "compact_review_archive"),
+                                  target_bytes)
+    return read_archive_version(spark, version)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import glob_regex
 from rivulet.operators import words as W
+from rivulet.operators.common import spread
 from rivulet.sources.tables import read_table
 
 
 def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -> DataFrame:
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = spread(read_table(spark, tables_dir, "text_lines"), "file_path", "line_no")
     if files and files != "*":
         lines = lines.where(F.col("file_path").rlike(glob_regex(files)))
     return lines

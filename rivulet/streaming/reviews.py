@@ -50,19 +50,23 @@ def job_clock_seconds():
     return F.unix_seconds(F.current_timestamp())
 
 
-def once(valid: DataFrame, delay: str) -> DataFrame:
-    """Each message id once: redeliveries are copies with the same publish time."""
-    return valid.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
+def once(messages: DataFrame, delay: str) -> DataFrame:
+    """Each message id once: redeliveries are copies with the same publish time.
 
+    De-duplicating the raw messages before decoding means copies are never
+    parsed, and the shuffle that de-duplication needs anyway spreads the
+    parsing over all tasks. The state is dropped once the watermark passes.
+    """
+    return messages.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
 
-def stats_frame(decoded: DataFrame, window_seconds: int, delay: str) -> DataFrame:
-    reviews = once(R.valid_reviews(decoded), delay)
-    return R.window_stats(reviews, F.col("publish_time"), window_seconds,
+
+def stats_frame(decoded: DataFrame, window_seconds: int) -> DataFrame:
+    return R.window_stats(R.valid_reviews(decoded), F.col("publish_time"), window_seconds,
                           processing_time=F.timestamp_seconds(job_clock_seconds()))
 
 
-def archive_frame(decoded: DataFrame, archive_seconds: int, delay: str, shards: int) -> DataFrame:
-    reviews = once(R.valid_reviews(decoded), delay)
+def archive_frame(decoded: DataFrame, archive_seconds: int, shards: int) -> DataFrame:
+    reviews = R.valid_reviews(decoded)
     start = F.window(F.col("publish_time"), f"{archive_seconds} seconds").start
     rows = reviews.select(
         "message_id", "url", "score", "post_time",
@@ -73,9 +77,8 @@ def archive_frame(decoded: DataFrame, archive_seconds: int, delay: str, shards:
     return rows.repartition("day", "hhmm", shard)
 
 
-def quarantine_frame(decoded: DataFrame, delay: str) -> DataFrame:
-    bad = decoded.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "payload", "reason")
-    return bad.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
+def quarantine_frame(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "payload", "reason")
 
 
 def start_review_stream(
@@ -91,19 +94,19 @@ def start_review_stream(
     quarantine: bool = True,
 ) -> list[StreamingQuery]:
     """Start the statistics, archive and quarantine queries on a message stream."""
-    decoded = R.decode_messages(messages)
+    decoded = R.decode_messages(once(messages, delay))
     started = []
     if stats:
-        w = (stats_frame(decoded, window_seconds, delay).writeStream.outputMode("append").format("parquet")
+        w = (stats_frame(decoded, window_seconds).writeStream.outputMode("append").format("parquet")
              .option("path", paths.stats).option("checkpointLocation", f"{paths.checkpoints}/stats"))
         started.append(with_trigger(w, trigger).start())
     if archive:
-        w = (archive_frame(decoded, archive_seconds, delay, shards).writeStream.outputMode("append")
+        w = (archive_frame(decoded, archive_seconds, shards).writeStream.outputMode("append")
              .format("parquet").partitionBy("day", "hhmm")
              .option("path", paths.archive).option("checkpointLocation", f"{paths.checkpoints}/archive"))
         started.append(with_trigger(w, trigger).start())
     if quarantine:
-        w = (quarantine_frame(decoded, delay).writeStream.outputMode("append").format("parquet")
+        w = (quarantine_frame(decoded).writeStream.outputMode("append").format("parquet")
              .option("path", paths.quarantine).option("checkpointLocation", f"{paths.checkpoints}/quarantine"))
         started.append(with_trigger(w, trigger).start())
     return started

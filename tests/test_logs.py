@@ -114,7 +114,7 @@ def test_uncategorized_reasons(spark):
     got = {r.reason: r.num_lines for r in P.uncategorized_reasons(spark, tables).collect()}
     assert got == dict(want)
     lines = ["{}", '{"labels":null}', '{"labels":{}}', '{"labels":{"%s":null}}' % K, '{"labels":{"%s":""}}' % K]
-    got = {r.reason: r.num_lines for r in ops.missing_reasons(ops.classify_lines(_frame(spark, lines), keep_parsed=True)).collect()}
+    got = {r.reason: r.num_lines for r in ops.missing_reasons(ops.classify_lines(_frame(spark, lines), with_reason=True)).collect()}
     assert got == {"no_labels": 1, "null_labels": 1, "no_service": 1, "null_service": 1, "empty_service": 1}
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rivulet.plans import logs, reviews, words
+from rivulet.plans import logs, reviews, streams, words
 from rivulet.plans.reference import reference_names, reference_sql
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
@@ -31,6 +31,8 @@ QUERIES = {
     "word_document_frequency": words.word_document_frequency,
     "top_words": words.top_words,
     "duplicate_log_lines": logs.duplicate_log_lines,
+    "compact_review_archive": reviews.compact_review_archive,
+    "streaming_word_count": streams.streaming_word_count,
 }
 
 
