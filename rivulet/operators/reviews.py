@@ -31,10 +31,12 @@ def valid_reviews(decoded: DataFrame) -> DataFrame:
 def once_per_message(df: DataFrame) -> DataFrame:
     """One row per ``message_id``.
 
-    Validation runs first, so only the small typed columns cross the shuffle,
-    not the payloads.
+    Rows sharing a message id are copies of one delivery, so removing repeated
+    rows leaves one per id; as a distinct on all columns this is a hash
+    aggregate that combines copies map-side, with no sort. Validation runs
+    first, so only the small typed columns cross the shuffle, not the payloads.
     """
-    return df.dropDuplicates(["message_id"])
+    return df.distinct()
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
