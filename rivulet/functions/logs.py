@@ -32,15 +32,21 @@ def strip_one_cr(value: Column) -> Column:
     return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
-def labels_schema(label_key: str = SERVICE_LABEL) -> T.StructType:
-    return T.StructType([
-        T.StructField("labels", T.StructType([T.StructField(label_key, T.StringType())])),
-    ])
+def labels_schema(label_key: str = SERVICE_LABEL, extra: tuple[str, ...] = ()) -> T.StructType:
+    """Fields read from a log entry: the service label, plus top-level members kept as text.
+
+    A text field accepts any JSON value (non-strings keep their JSON text), so
+    extra members never change a line's status.
+    """
+    return T.StructType(
+        [T.StructField("labels", T.StructType([T.StructField(label_key, T.StringType())]))]
+        + [T.StructField(name, T.StringType()) for name in extra]
+    )
 
 
-def parse_labels(line: Column, label_key: str = SERVICE_LABEL) -> Column:
-    """Strictly parsed ``labels`` of a line, with the corrupt-record marker."""
-    return parse_object(line, labels_schema(label_key))
+def parse_labels(line: Column, label_key: str = SERVICE_LABEL, extra: tuple[str, ...] = ()) -> Column:
+    """Strictly parsed ``labels`` (and ``extra`` members) of a line, with the corrupt-record marker."""
+    return parse_object(line, labels_schema(label_key, extra))
 
 
 def _status(guard: Column, parsed: Column, label_key: str) -> Column:
@@ -67,16 +73,18 @@ def _missing_reason(line: Column, parsed: Column, label_key: str) -> Column:
     )
 
 
-def classification(line: Column, label_key: str = SERVICE_LABEL, with_reason: bool = False) -> Column:
+def classification(line: Column, label_key: str = SERVICE_LABEL, with_reason: bool = False,
+                   extra: tuple[str, ...] = ()) -> Column:
     """``struct<status, category[, reason]>`` of a stripped log line.
 
     The strictness guard and the parse are evaluated once per line and bound
     to a lambda variable, so the result costs one parse however often its
     fields are used. ``reason`` (why an uncategorized line has no service:
     ``no_labels``, ``null_labels``, ``no_service``, ``null_service`` or
-    ``empty_service``) is only computed for uncategorized lines.
+    ``empty_service``) is only computed for uncategorized lines. ``extra``
+    top-level members are returned as text for lines that parse.
     """
-    inputs = F.struct(single_value(line).alias("g"), parse_labels(line, label_key).alias("p"))
+    inputs = F.struct(single_value(line).alias("g"), parse_labels(line, label_key, extra).alias("p"))
 
     def decide(s: Column) -> Column:
         status = _status(s["g"], s["p"], label_key)
@@ -86,6 +94,7 @@ def classification(line: Column, label_key: str = SERVICE_LABEL, with_reason: bo
         ]
         if with_reason:
             fields.append(F.when(status == UNCATEGORIZED, _missing_reason(line, s["p"], label_key)).alias("reason"))
+        fields += [F.when(status != PARSE_ERROR, s["p"][name]).alias(name) for name in extra]
         return F.struct(*fields)
 
     return F.transform(F.array(inputs), decide)[0]

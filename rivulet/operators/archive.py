@@ -216,3 +216,21 @@ def compaction_layout(archive: DataFrame, target_bytes: int, row_bytes: int) ->
     h = F.xxhash64(*[F.col(c) for c in archive.columns])
     return archive.join(plan, "archive_day").withColumn(
         "_file", F.col("_first") + F.pmod(h, F.col("_files"))).drop("_files", "_first")
+
+
+def normalized_url(url: Column) -> Column:
+    """A URL without surrounding white space or one trailing slash, lower-cased."""
+    trimmed = F.regexp_replace(url, r"(?U)^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(trimmed, "/$", ""))
+
+
+def url_variants(archive: DataFrame) -> DataFrame:
+    """URL spellings that collapse to the same normalized URL, with the reviews of each spelling.
+
+    Counted per spelling first (one row per distinct URL), so the window over
+    the normalized form sees a small frame.
+    """
+    per_url = scored(archive).groupBy("url").agg(F.count("*").alias("num_reviews"))
+    keyed = per_url.withColumn("normalized", normalized_url(F.col("url")))
+    shared = F.count("*").over(Window.partitionBy("normalized"))
+    return keyed.withColumn("_n", shared).where(F.col("_n") >= 2).select("normalized", "url", "num_reviews")

@@ -18,7 +18,8 @@ from rivulet.functions.json_strict import CORRUPT, parse_object, single_value
 from rivulet.functions.time import path_hour_start, seconds_between
 
 
-def classify_lines(lines: DataFrame, label_key: str = L.SERVICE_LABEL, with_reason: bool = False) -> DataFrame:
+def classify_lines(lines: DataFrame, label_key: str = L.SERVICE_LABEL, with_reason: bool = False,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``line``, ``status`` and ``category`` (and ``reason``) to every log line. Map-only: no shuffle.
 
     The classification is emitted through ``inline`` (a generator), so later
@@ -26,7 +27,7 @@ def classify_lines(lines: DataFrame, label_key: str = L.SERVICE_LABEL, with_reas
     and re-evaluating the parse.
     """
     with_line = lines.withColumn("line", L.strip_one_cr(F.col("value")))
-    return with_line.select("*", F.inline(F.array(L.classification(F.col("line"), label_key, with_reason))))
+    return with_line.select("*", F.inline(F.array(L.classification(F.col("line"), label_key, with_reason, extra))))
 
 
 def entries(classified: DataFrame) -> DataFrame:
@@ -218,3 +219,12 @@ def late_entries(lines: DataFrame) -> DataFrame:
         F.count_if(late).alias("num_late"),
         F.max(F.when(late, seconds_between(F.col("start"), F.col("ts")))).alias("max_delay_s"),
     )
+
+
+def severity_counts(classified: DataFrame) -> DataFrame:
+    """``category, hour, severity, num_lines`` (needs ``classify_lines(extra=("severity",))``)."""
+    return (
+        categorized(classified)
+        .groupBy("category", L.hour_of_path(F.col("file_path")).alias("hour"), "severity")
+        .agg(F.count("*").alias("num_lines"))
+    )

@@ -87,3 +87,8 @@ def window_stats(reviews: DataFrame, event_time: Column, seconds: int, processin
     if processing_time is not None:
         out += ["first_date", "last_date"]
     return grouped.select(*out)
+
+
+def reason_counts(rejects: DataFrame) -> DataFrame:
+    """``reason, num_messages`` over rejected messages (one per id)."""
+    return rejects.groupBy("reason").agg(F.count("*").alias("num_messages"))

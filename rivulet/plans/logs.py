@@ -162,6 +162,13 @@ def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float
     return flagged.select("category", F.date_format("slot", "yyyy/MM/dd/HH").alias("hour"), "num_lines", "expected", "z")
 
 
+def service_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and hour of receipt, categorized lines by the entry's ``severity`` (null when absent)."""
+    use_utc(spark)
+    lines = spread(read_table(spark, tables_dir, "log_lines"), "file_path", "line_no")
+    return ops.severity_counts(ops.classify_lines(lines, extra=("severity",)))
+
+
 def late_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return ops.late_entries(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))

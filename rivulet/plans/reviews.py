@@ -68,6 +68,20 @@ def daily_url_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.window_stats(reviews(spark, tables_dir), F.col("publish_time"), 86_400)
 
 
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per reason (each message id once)."""
+    return R.reason_counts(review_rejects(spark, tables_dir))
+
+
+def window_url_stats(spark: SparkSession, tables_dir: str, seconds: int = 300) -> DataFrame:
+    """Per-URL count and mean score in tumbling windows of publish time, over the whole message table.
+
+    The batch counterpart of the streaming statistics: every window is
+    complete, including the newest ones a stream holds back.
+    """
+    return R.window_stats(reviews(spark, tables_dir), F.col("publish_time"), seconds)
+
+
 def review_rate_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
     """URL-hours whose review count departs from the URL's usual hourly count."""
     counts = reviews(spark, tables_dir).groupBy("url", hour_start(F.col("publish_time")).alias("hour")) \
@@ -144,6 +158,11 @@ def review_processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.processing_lag(_archive(spark, tables_dir))
 
 
+def url_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one URL differing by case, surrounding spaces or a trailing slash, with their review counts."""
+    return A.url_variants(_archive(spark, tables_dir))
+
+
 def publish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.as_messages(_archive(spark, tables_dir))
 

@@ -295,3 +295,17 @@ def test_categories_by_hour_equal_per_hour_categorize(spark):
     hour = "2025/03/06/09"
     one = {r.category for r in by_hour.where(F.col("hour") == hour).collect()}
     assert one == {r.category for r in P.categorize_logs(spark, tables, files=hour + "*").collect()}
+
+
+def test_severity_counts_match_plain_python(spark):
+    tables = data_dir("odd")
+    rows = duckdb.sql(f"select file_path, value from '{tables}/log_lines.parquet'").fetchall()
+    want = Counter()
+    for p, v in rows:
+        status, category = brute.classify(v)
+        if status == "categorized":
+            sev = brute.strict_loads(brute.strip_cr(v)).get("severity")
+            sev = sev if sev is None or isinstance(sev, str) else json.dumps(sev, separators=(",", ":"))
+            want[(category, p[:13], sev)] += 1
+    got = {(r.category, r.hour, r.severity): r.num_lines for r in P.service_severity_counts(spark, tables).collect()}
+    assert got == dict(want)

@@ -32,6 +32,7 @@ QUERIES = {
     "top_words": words.top_words,
     "duplicate_log_lines": logs.duplicate_log_lines,
     "compact_review_archive": reviews.compact_review_archive,
+    "url_variant_groups": reviews.url_variant_groups,
     "streaming_word_count": streams.streaming_word_count,
 }
 
