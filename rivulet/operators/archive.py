@@ -190,7 +190,7 @@ def synthetic_reviews(urls: DataFrame, n: int, seed: int, start_ms: int, end_ms:
 
     gen = spark.range(n).select(
         "id",
-        F.pmod(draw(1), n_urls).alias("idx"),
+        F.when(n_urls > 0, F.pmod(draw(1), F.greatest(n_urls, F.lit(1)))).alias("idx"),
         ((F.pmod(draw(2), F.lit(10)) + 1) / F.lit(2.0)).alias("score"),
         (F.lit(start_ms) + F.pmod(draw(3), F.lit(end_ms - start_ms))).alias("post_time"),
     )

@@ -85,7 +85,12 @@ def frequent_words(lines: DataFrame, support: float = 0.001, max_items: int = 16
     )
 
 
-def distinct_word_estimate(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (relative std. error ``rsd``)."""
-    return word_occurrences(lines).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+def distinct_word_estimate(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of the number of distinct words.
+
+    Each task builds a sketch of ``2**lg_k`` buckets (64 KiB at ``lg_k=16``,
+    relative standard error about ``1.04 / 2**(lg_k/2)``, 0.4%), and the
+    sketches are merged; memory does not grow with the vocabulary.
+    """
+    sketch = word_occurrences(lines).agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
+    return sketch.select(F.hll_sketch_estimate("_s").cast("double").alias("distinct_words"))
