@@ -189,7 +189,7 @@ def run_categorize_logs(spark: SparkSession, lines: DataFrame, output_dir: str)
     write, so the input is read once.
     """
     classified, obs = _observed_counts(ops.classify_lines(lines), "categorize_logs")
-    ops.distinct_categories(classified).write.mode("overwrite").text(output_dir)
+    ops.distinct_categories(classified).write.text(output_dir)
     return dict(obs.get)
 
 
@@ -197,14 +197,14 @@ def run_filter_logs(spark: SparkSession, lines: DataFrame, category: str, output
     """Write one service's lines as text files and return the status counts of the scan."""
     classified, obs = _observed_counts(ops.classify_lines(lines), "filter_logs")
     (ops.categorized(classified).where(F.col("category") == F.lit(category))
-     .select(F.col("line").alias("value")).write.mode("overwrite").text(output_dir))
+     .select(F.col("line").alias("value")).write.text(output_dir))
     return dict(obs.get)
 
 
 def run_route_lines(classified: DataFrame, uncategorized_dir: str, quarantine_dir: str) -> None:
     """Write uncategorized lines and, exactly as stored, unparseable lines to their own outputs."""
-    ops.uncategorized_lines(classified).select("value").write.mode("overwrite").text(uncategorized_dir)
-    ops.parse_error_lines(classified).select("value").write.mode("overwrite").text(quarantine_dir)
+    ops.uncategorized_lines(classified).select("value").write.text(uncategorized_dir)
+    ops.parse_error_lines(classified).select("value").write.text(quarantine_dir)
 
 
 def read_registry(spark: SparkSession, registry_root: str) -> DataFrame:
@@ -233,23 +233,31 @@ def run_refresh_registry(spark: SparkSession, registry_root: str, hour_lines: Da
     return version
 
 
-def run_split_logs(spark: SparkSession, lines: DataFrame, registry: DataFrame, output_dir: str,
-                   files_per_folder: int = 8) -> None:
+def run_split_logs(spark: SparkSession, lines: DataFrame, registry: DataFrame, output_root: str,
+                   files_per_folder: int = 8) -> str:
     """Write registered services' lines under ``category=/day=/hour=`` folders in one pass.
 
+    Each run writes a new immutable version folder under ``output_root``,
+    published by Spark's job commit; readers take the newest committed
+    version, so a rerun replaces every folder it covers, and folders that get
+    no lines in the rerun are absent from it. Nothing earlier is deleted.
     Rows are spread over ``files_per_folder`` writers per folder by a hash of
-    the line's position, so one busy service-hour is written by several tasks
-    instead of one. Folders receiving rows are replaced (dynamic partition
-    overwrite); other folders are untouched.
+    the line's position, so one busy service-hour is written by several tasks.
+    Returns the version folder.
     """
     rows = split_lines(ops.classify_lines(lines), registry)
     shard = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(files_per_folder))
+    version = f"{output_root.rstrip('/')}/{fs.next_version(spark, output_root)}"
     (rows.repartition("category", "day", "hour", shard)
      .select("value", "category", "day", "hour")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("category", "day", "hour").text(output_dir))
+     .write.partitionBy("category", "day", "hour").text(version))
+    return version
 
 
-def read_split_logs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read split output back with its folder names as strings (``007`` stays ``007``)."""
-    return spark.read.schema("value string, category string, day string, hour string").text(output_dir)
+def read_split_logs(spark: SparkSession, output_root: str) -> DataFrame:
+    """The newest split version, folder names read as strings (``007`` stays ``007``)."""
+    version = fs.latest_version(spark, output_root)
+    if version is None:
+        return spark.createDataFrame([], "value string, category string, day string, hour string")
+    return spark.read.schema("value string, category string, day string, hour string").text(
+        f"{output_root.rstrip('/')}/{version}")

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.time import hour_start
+from rivulet.functions.time import hour_slot, hour_start
 from rivulet.operators import archive as A
 from rivulet.operators import hourly as H
 from rivulet.operators import reviews as R
@@ -98,7 +98,7 @@ def run_review_rejects(spark: SparkSession, messages: DataFrame, quarantine_dir:
     obs = Observation("review_rejects")
     rejects = R.rejected(R.decode_messages(messages))
     rejects.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]) \
-        .write.mode("overwrite").parquet(quarantine_dir)
+        .write.parquet(quarantine_dir)
     return dict(obs.get)
 
 
@@ -197,31 +197,60 @@ def hourly_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- jobs that write ----------------------------------------------------------------
 
+HOURLY_TABLE_SCHEMA = "url string, num_reviews bigint, avg_score double, date timestamp, v bigint"
+
+
+def read_hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The hourly table: for every slot, the rows of its newest version.
+
+    The table is stored as ``date=<slot>/v=<version>`` folders that are only
+    ever appended; a slot's newest version replaces the older ones.
+    """
+    use_utc(spark)
+    if not fs.exists(spark, table_path):
+        return spark.createDataFrame([], HOURLY_TABLE_SCHEMA).drop("v")
+    rows = spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(table_path)
+    newest = rows.groupBy("date").agg(F.max("v").alias("v"))
+    return rows.join(newest, ["date", "v"], "left_semi").select(*H.COLUMNS)
+
+
+def write_slot_versions(spark: SparkSession, table_path: str, rows: DataFrame) -> int:
+    """Append ``rows`` as a new version of every slot they hold; creates the table if needed.
+
+    Returns the version number. Nothing is deleted: readers of
+    :func:`read_hourly_table` see each slot's new version instead of the old.
+    """
+    version = fs.max_partition_number(spark, table_path, "date=*/v=*", "v") + 1
+    (rows.select(*H.COLUMNS).withColumn("v", F.lit(version).cast("bigint"))
+     .write.mode("append").partitionBy("date", "v").parquet(table_path))
+    return version
+
+
 def run_batch_reviews(spark: SparkSession, archive_root: str, table_path: str, day: str, hour: int,
                       append: bool = False) -> int:
-    """Load one hour's statistics into the hourly table (Parquet, partitioned by ``date``).
+    """Load one hour's statistics into the hourly table and return the number of rows written.
 
     Reads only the day's folder (``day=<yyyyMMdd>`` partition, pruned at the
-    scan). By default the slot's partition is replaced, so reruns do not
-    append duplicates; ``append=True`` appends instead. Returns rows written.
+    scan). By default the new rows replace the slot's earlier rows (a new
+    slot version), so reruns do not duplicate; ``append=True`` keeps the
+    earlier rows and adds the new ones.
     """
     use_utc(spark)
     archive = spark.read.parquet(archive_root).where(F.col("day") == F.lit(day)) \
         .withColumnRenamed("day", "archive_day")
     rows = A.one_hour(archive, day, hour)
-    obs = Observation("batch_reviews")
-    writer = rows.observe(obs, F.count("*").alias("rows")).write.partitionBy("date")
     if append:
-        writer.mode("append").parquet(table_path)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path)
+        slot = hour_slot(F.lit(day), F.lit(hour))
+        earlier = read_hourly_table(spark, table_path).where(F.col("date") == slot)
+        rows = earlier.unionByName(rows)
+    obs = Observation("batch_reviews")
+    write_slot_versions(spark, table_path, rows.observe(obs, F.count("*").alias("rows")))
     return int(obs.get["rows"])
 
 
-def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> None:
-    """Replace the table's partitions for every slot in ``new``; creates the table if needed."""
-    new.select(*H.COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("date").parquet(table_path)
+def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> int:
+    """Replace every slot that ``new`` covers with a new version; creates the table if needed."""
+    return write_slot_versions(spark, table_path, new)
 
 
 def run_compact_archive(spark: SparkSession, archive: DataFrame, root: str, target_bytes: int = 128 * 1024 * 1024,

@@ -53,4 +53,4 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_wordcount(spark: SparkSession, lines: DataFrame, output_dir: str) -> None:
     """Write ``word: count`` lines as text files (for example over ``scan_text_lines`` input)."""
-    W.formatted_counts(W.word_counts(lines)).write.mode("overwrite").text(output_dir)
+    W.formatted_counts(W.word_counts(lines)).write.text(output_dir)

@@ -56,3 +56,19 @@ def next_version(spark: SparkSession, root: str, prefix: str = "v=", width: int
     current = latest_version(spark, root, prefix)
     number = int(current[len(prefix):]) + 1 if current else 1
     return f"{prefix}{number:0{width}d}"
+
+
+def max_partition_number(spark: SparkSession, table: str, pattern: str, key: str) -> int:
+    """Largest ``key=<number>`` folder value matching a glob under ``table`` (0 when none)."""
+    fs, _ = _fs_and_path(spark, table)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{pattern}"))
+    best = 0
+    for status in found or []:
+        name = str(status.getPath().getName())
+        if name.startswith(key + "="):
+            try:
+                best = max(best, int(name[len(key) + 1:]))
+            except ValueError:
+                pass
+    return best

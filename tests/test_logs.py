@@ -182,12 +182,13 @@ def test_split_job_round_trips_folder_names(spark, scratch):
     lines = ['{"labels":{"%s":"%s"}}' % (K, n) for n in names] + ['{"labels":{"%s":7}}' % K]
     registry = spark.createDataFrame([(n,) for n in names], "category string")
     out = os.path.join(scratch, "split")
-    P.run_split_logs(spark, _frame(spark, lines), registry, out)
+    first = P.run_split_logs(spark, _frame(spark, lines), registry, out)
     back = P.read_split_logs(spark, out).collect()
     assert Counter((r.category, r.day, r.hour) for r in back) == Counter(
         {(n, "2025-03-06", "09"): 1 for n in names if n != "7"} | {("7", "2025-03-06", "09"): 2})
-    P.run_split_logs(spark, _frame(spark, lines), registry, out)
-    assert P.read_split_logs(spark, out).count() == len(back)
+    second = P.run_split_logs(spark, _frame(spark, lines[:1]), registry, out)
+    assert second > first
+    assert [(r.category, r.value) for r in P.read_split_logs(spark, out).collect()] == [("007", lines[0])]
 
 
 def test_categorize_and_filter_jobs_on_text_files(spark, scratch):
