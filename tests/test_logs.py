@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 
 K = "k8s-pod/app_kubernetes_io/instance"
 
-# (line, status, category): hand-written lines covering each rule.
+# (line, status, category): made-up log lines for the test, many deliberately broken JSON.
 EDGE_LINES = [
     ('{"labels":{"%s":"cart"}}' % K, "categorized", "cart"),
     ('{ "x":[1], "labels":{"n":{"y":1},"%s":"cart"} }' % K, "categorized", "cart"),
@@ -194,6 +194,7 @@ def test_split_job_round_trips_folder_names(spark, scratch):
 def test_categorize_and_filter_jobs_on_text_files(spark, scratch):
     from rivulet.sources.files import scan_log_hour
 
+    # Made-up log files for the test, with CRLF endings and a broken line.
     root = os.path.join(scratch, "logs")
     os.makedirs(os.path.join(root, "2025/03/06"))
     content = "\r\n".join(['{"labels":{"%s":"cart"}}' % K, "{}", "oops", '{"labels":{"%s":"web"}}' % K]) + "\r\n"

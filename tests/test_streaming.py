@@ -22,7 +22,7 @@ T0 = datetime(2022, 11, 6, 19, 0, 0)
 
 
 def _write_message_files(spark, folder, batches):
-    """One Parquet file per batch of (message_id, offset ms, url, score)."""
+    """One Parquet file per batch of made-up messages (message_id, offset ms, url, score)."""
     for i, batch in enumerate(batches):
         rows = [(mid, T0 + timedelta(milliseconds=o), bytearray(
             ('{"url": "%s", "review": %s, "post_time": %d}' % (u, s, 1667761200000 + o)).encode()))

@@ -16,6 +16,7 @@ def _lines(spark, values):
 
 
 def test_tokenising_rules(spark):
+    # Made-up text for the test.
     counts = {r.word: r["count"] for r in W.word_counts(_lines(spark, ["It's it's IT'S, café x-ray 42 ' it's", "", "a\rb"])).collect()}
     assert counts == {"It's": 1, "it's": 2, "IT'S": 1, "caf": 1, "x": 1, "ray": 1, "'": 1, "a": 1, "b": 1}
     toks = [(r.line_no, r.position, r.word) for r in W.tokens(_lines(spark, ["x-ray 42 y", ""])).collect()]
