@@ -233,6 +233,40 @@ def run_refresh_registry(spark: SparkSession, registry_root: str, hour_lines: Da
     return version
 
 
+HISTORY_SCHEMA = "category string, first_hour string"
+
+
+def read_registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Names and the hour each joined (null for names registered before the replay)."""
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(root)
+
+
+def run_registry_history(spark: SparkSession, lines: DataFrame, existing: DataFrame, root: str) -> str | None:
+    """Replay the hourly registry refresh and publish, per hour, the names that joined.
+
+    The history is an append-only table partitioned by ``first_hour``: the
+    registry after hour ``h`` is every name with a null or ``<= h`` first hour.
+    A rerun resumes after the newest published hour, reading only later log
+    files (the hour is a prefix of ``file_path``, so the filter reaches the
+    scan), and adds only names not yet in the history. Returns the newest
+    published hour.
+    """
+    history = read_registry_history(spark, root)
+    first_run = not fs.exists(spark, root)
+    last = None if first_run else history.select(F.max("first_hour")).first()[0]
+    later = lines if last is None else lines.where(F.col("file_path") >= F.lit(last + "\uffff"))
+    known = reg.merge_names(existing, history) if not first_run else existing.select("category").distinct()
+    joined = reg.first_hours(ops.classify_lines(later)).join(known, "category", "left_anti")
+    rows = joined
+    if first_run:
+        rows = existing.select("category").distinct().withColumn("first_hour", F.lit(None).cast("string")) \
+            .unionByName(joined)
+    rows.write.mode("append").partitionBy("first_hour").parquet(root)
+    return read_registry_history(spark, root).select(F.max("first_hour")).first()[0]
+
+
 def run_split_logs(spark: SparkSession, lines: DataFrame, registry: DataFrame, output_root: str,
                    files_per_folder: int = 8) -> str:
     """Write registered services' lines under ``category=/day=/hour=`` folders in one pass.

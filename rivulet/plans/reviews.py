@@ -253,6 +253,25 @@ def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> i
     return write_slot_versions(spark, table_path, new)
 
 
+def run_hourly_backfill(spark: SparkSession, archive: DataFrame, table_path: str) -> int:
+    """Write the statistics of every archive slot into the hourly table (new slot versions)."""
+    return write_slot_versions(spark, table_path, A.hourly_stats(archive))
+
+
+def run_dedup_hourly_table(spark: SparkSession, table_path: str) -> int:
+    """Replace every slot of the hourly table with its rows without repeats, as one new version."""
+    return write_slot_versions(spark, table_path, H.distinct_rows(read_hourly_table(spark, table_path)))
+
+
+def run_publish_reviews(spark: SparkSession, archive: DataFrame, output_dir: str) -> None:
+    """Write each complete archive row as one JSON message per line (UTF-8 text files).
+
+    Messages never contain a raw line break (JSON escapes it), so every line
+    is one message; any message sink can take the ``payload`` column instead.
+    """
+    A.as_messages(archive).select(F.decode("payload", "UTF-8").alias("value")).write.text(output_dir)
+
+
 def run_compact_archive(spark: SparkSession, archive: DataFrame, root: str, target_bytes: int = 128 * 1024 * 1024,
                         row_bytes: int = 48) -> str:
     """Rewrite the archive into a new version of ``archive_day=`` folders of files near ``target_bytes``.

@@ -88,12 +88,18 @@ def start_review_stream(
     archive_seconds: int = 900,
     delay: str = "30 minutes",
     shards: int = 4,
+    max_records_per_file: int = 5_000_000,
     trigger: str | None = None,
     stats: bool = True,
     archive: bool = True,
     quarantine: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the statistics, archive and quarantine queries on a message stream."""
+    """Start the statistics, archive and quarantine queries on a message stream.
+
+    Each 900-second window is written by ``shards`` tasks per micro-batch; a
+    file holds at most ``max_records_per_file`` rows, so a busy window is cut
+    into more files rather than a few very large ones.
+    """
     decoded = R.decode_messages(once(messages, delay))
     started = []
     if stats:
@@ -103,6 +109,7 @@ def start_review_stream(
     if archive:
         w = (archive_frame(decoded, archive_seconds, shards).writeStream.outputMode("append")
              .format("parquet").partitionBy("day", "hhmm")
+             .option("maxRecordsPerFile", str(max_records_per_file))
              .option("path", paths.archive).option("checkpointLocation", f"{paths.checkpoints}/archive"))
         started.append(with_trigger(w, trigger).start())
     if quarantine:

@@ -311,3 +311,24 @@ def test_severity_counts_match_plain_python(spark):
             want[(category, p[:13], sev)] += 1
     got = {(r.category, r.hour, r.severity): r.num_lines for r in P.service_severity_counts(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_registry_history_job_resumes(spark, scratch):
+    def line(name):
+        return '{"labels":{"%s":"%s"}}' % (K, name)
+
+    existing = spark.createDataFrame([("cart",)], "category string")
+    early = spark.createDataFrame(
+        [("2025/03/06/09:00:00_09:59:59_S0.json", 1, line("web")), ("2025/03/06/09:00:00_09:59:59_S0.json", 2, line("cart")),
+         ("2025/03/06/10:00:00_10:59:59_S0.json", 1, line("auth"))], "file_path string, line_no bigint, value string")
+    root = f"{scratch}/history"
+    assert P.run_registry_history(spark, early, existing, root) == "2025/03/06/10"
+    more = early.unionByName(spark.createDataFrame(
+        [("2025/03/06/11:00:00_11:59:59_S0.json", 1, line("web")), ("2025/03/06/11:00:00_11:59:59_S0.json", 2, line("geo"))],
+        "file_path string, line_no bigint, value string"))
+    assert P.run_registry_history(spark, more, existing, root) == "2025/03/06/11"
+    assert P.run_registry_history(spark, more, existing, root) == "2025/03/06/11"
+    got = {r.category: r.first_hour for r in P.read_registry_history(spark, root).collect()}
+    assert got == {"cart": None, "web": "2025/03/06/09", "auth": "2025/03/06/10", "geo": "2025/03/06/11"}
+    want = {r.category: r.first_hour for r in reg.history(existing, ops.classify_lines(more)).collect()}
+    assert got == want
