@@ -44,3 +44,18 @@ def path_hour_start(hour_label: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double, with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def log_path_hour(ts: Column) -> Column:
+    """``yyyy/MM/dd/HH``: the hour folder of exported log files."""
+    return F.date_format(ts, "yyyy/MM/dd/HH")
+
+
+def list_hour_label(ts: Column) -> Column:
+    """``yyyy-MM-dd-HH``: the hour label in the name of an hourly category list."""
+    return F.date_format(ts, "yyyy-MM-dd-HH")
+
+
+def shard_label(shard: Column) -> Column:
+    """Two-digit shard number (``04``)."""
+    return F.format_string("%02d", shard)

@@ -21,6 +21,7 @@ from rivulet.operators.common import spread
 from rivulet.schemas import REVIEW_ARCHIVE
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources import fs
+from rivulet.sources.archive import scan_archive_day
 from rivulet.sources.tables import read_table
 
 DEFAULT_DAY = "20250306"
@@ -227,17 +228,16 @@ def write_slot_versions(spark: SparkSession, table_path: str, rows: DataFrame) -
 
 
 def run_batch_reviews(spark: SparkSession, archive_root: str, table_path: str, day: str, hour: int,
-                      append: bool = False) -> int:
+                      append: bool = False, partitioned: bool = True) -> int:
     """Load one hour's statistics into the hourly table and return the number of rows written.
 
-    Reads only the day's folder (``day=<yyyyMMdd>`` partition, pruned at the
-    scan). By default the new rows replace the slot's earlier rows (a new
+    Reads only the day's folder: a pruned ``day=<yyyyMMdd>`` partition, or
+    with ``partitioned=False`` the ``<yyyyMMdd>/`` folder of suffix-less files. By default the new rows replace the slot's earlier rows (a new
     slot version), so reruns do not duplicate; ``append=True`` keeps the
     earlier rows and adds the new ones.
     """
     use_utc(spark)
-    archive = spark.read.parquet(archive_root).where(F.col("day") == F.lit(day)) \
-        .withColumnRenamed("day", "archive_day")
+    archive = scan_archive_day(spark, archive_root, day, partitioned=partitioned)
     rows = A.one_hour(archive, day, hour)
     if append:
         slot = hour_slot(F.lit(day), F.lit(hour))
