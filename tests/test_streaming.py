@@ -119,3 +119,59 @@ def test_streaming_word_count_equals_batch(spark):
     tables = data_dir("sf0.01")
     got = Counter(tuple(r) for r in S.streaming_word_count(spark, tables).collect())
     assert got == Counter(tuple(r) for r in WP.word_count(spark, tables).collect())
+
+
+def _add_log_file(spark, scratch, i, rows):
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint, value string")
+    df.coalesce(1).write.parquet(f"{scratch}/tmp{i}")
+    part = [p for p in os.listdir(f"{scratch}/tmp{i}") if p.endswith(".parquet")][0]
+    os.link(f"{scratch}/tmp{i}/{part}", f"{scratch}/in/f{i}.parquet")
+
+
+K = "k8s-pod/app_kubernetes_io/instance"
+
+
+def test_registry_and_status_streams_restart(spark, scratch):
+    from rivulet.plans.logs import read_registry
+    from rivulet.streaming import logs as SL
+
+    os.makedirs(f"{scratch}/in")
+    seed = spark.createDataFrame([("cart",)], "category string")
+    h9, h10 = "2025/03/06/09:00:00_09:59:59_S0.json", "2025/03/06/10:00:00_10:59:59_S0.json"
+    # Made-up log lines for the test, one of them broken.
+    _add_log_file(spark, scratch, 0, [(h9, 1, '{"labels":{"%s":"web"}}' % K), (h9, 2, "oops")])
+
+    def run():
+        lines = stream_files(spark, f"{scratch}/in", "log_lines")
+        SL.run(SL.start_registry_stream(lines, f"{scratch}/registry", f"{scratch}/ck_r", existing=seed),
+               SL.start_status_count_stream(lines, f"{scratch}/counts", f"{scratch}/ck_c"))
+        names = sorted(r.category for r in read_registry(spark, f"{scratch}/registry").collect())
+        counts = {(r.hour, r.status): r.num_lines for r in SL.read_status_counts(spark, f"{scratch}/counts").collect()}
+        return names, counts
+
+    assert run() == (["cart", "web"], {("2025/03/06/09", "categorized"): 1, ("2025/03/06/09", "parse_error"): 1})
+    assert run() == (["cart", "web"], {("2025/03/06/09", "categorized"): 1, ("2025/03/06/09", "parse_error"): 1})
+    _add_log_file(spark, scratch, 1, [(h9, 3, '{"labels":{"%s":"geo"}}' % K), (h10, 1, "{}")])
+    assert run() == (["cart", "geo", "web"], {("2025/03/06/09", "categorized"): 2, ("2025/03/06/09", "parse_error"): 1,
+                                              ("2025/03/06/10", "uncategorized"): 1})
+
+
+def test_split_stream_restart_writes_no_line_twice(spark, scratch):
+    from rivulet.streaming import logs as SL
+
+    os.makedirs(f"{scratch}/in")
+    registry = spark.createDataFrame([("web",), ("007",)], "category string")
+    h9 = "2025/03/06/09:00:00_09:59:59_S0.json"
+    _add_log_file(spark, scratch, 0, [(h9, 1, '{"labels":{"%s":"web"}}' % K), (h9, 2, '{"labels":{"%s":"007"}}\r' % K)])
+
+    def run():
+        SL.run(SL.start_split_stream(stream_files(spark, f"{scratch}/in", "log_lines"), registry,
+                                     f"{scratch}/out", f"{scratch}/ck"))
+        return sorted((r.category, r.day, r.hour, r.line_no, r.value) for r in SL.read_split(spark, f"{scratch}/out").collect())
+
+    first = run()
+    assert first == [("007", "2025-03-06", "09", 2, '{"labels":{"%s":"007"}}' % K),
+                     ("web", "2025-03-06", "09", 1, '{"labels":{"%s":"web"}}' % K)]
+    assert run() == first
+    _add_log_file(spark, scratch, 1, [(h9, 3, '{"labels":{"%s":"other"}}' % K), (h9, 4, '{"labels":{"%s":"web"}}' % K)])
+    assert len(run()) == 3
