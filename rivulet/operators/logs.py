@@ -11,10 +11,8 @@ import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.functions import logs as L
-from rivulet.functions.json_strict import CORRUPT, parse_object, single_value
 from rivulet.functions.time import path_hour_start, seconds_between
 
 
@@ -187,30 +185,11 @@ def sample_per_category(classified: DataFrame, k: int = 20, seed: int = 0) -> Da
     )
 
 
-# ``YYYY-MM-DDTHH:MM:SS.ffffffZ``: UTC time with microseconds.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
-
-def entry_time(line: Column) -> Column:
-    """``struct<ts>``: the entry's own ``timestamp`` member, when the line is one strict JSON object."""
-    inputs = F.struct(single_value(line).alias("g"),
-                      parse_object(line, T.StructType([T.StructField("timestamp", T.StringType())])).alias("p"))
-
-    def decide(s: Column) -> Column:
-        valid = s["g"] & s["p"].isNotNull() & s["p"][CORRUPT].isNull()
-        text = s["p"]["timestamp"]
-        return F.struct(F.when(valid & text.rlike(TIMESTAMP_PATTERN),
-                               F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))).alias("ts"))
-
-    return F.transform(F.array(inputs), decide)[0]
-
-
 def late_entries(lines: DataFrame) -> DataFrame:
     """Per file, entries received after their own hour and the largest delay in seconds."""
     start = path_hour_start(L.hour_of_path(F.col("file_path")))
     with_ts = (
-        lines.select("file_path", start.alias("start"), F.inline(F.array(entry_time(L.strip_one_cr(F.col("value"))))))
+        lines.select("file_path", start.alias("start"), F.inline(F.array(L.entry_time(L.strip_one_cr(F.col("value"))))))
         .where(F.col("ts").isNotNull())
     )
     late = F.col("ts") < F.col("start")
