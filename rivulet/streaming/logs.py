@@ -21,6 +21,8 @@ from rivulet.streaming.common import append_updates, read_latest, wait, with_tri
 
 log = logging.getLogger(__name__)
 
+BATCH_COUNTS_SCHEMA = "batch_id bigint, categorized bigint, uncategorized bigint, parse_error bigint"
+
 SPLIT_SCHEMA = "file_path string, line_no bigint, value string, category string, day string, hour string"
 
 
@@ -45,6 +47,10 @@ def _publish_batch(registry_root: str, seed: DataFrame | None):
                 merged.coalesce(1).write.text(f"{registry_root}/v={batch_id:012d}-{run}")
             log.info("registry batch %d: categorized=%d uncategorized=%d parse_error=%d", batch_id,
                      counts[L.CATEGORIZED], counts[L.UNCATEGORIZED], counts[L.PARSE_ERROR])
+            report = spark.createDataFrame(
+                [(batch_id, counts[L.CATEGORIZED], counts[L.UNCATEGORIZED], counts[L.PARSE_ERROR])],
+                BATCH_COUNTS_SCHEMA)
+            report.write.mode("append").parquet(f"{registry_root}/_batch_counts")
         finally:
             batch.unpersist()
 
@@ -56,7 +62,8 @@ def start_registry_stream(lines: DataFrame, registry_root: str, checkpoint: str,
     """Publish a new registry version after each micro-batch that adds service names.
 
     ``existing`` seeds the registry on the first run. The per-status counts
-    of every batch are logged.
+    of every batch are logged and appended to ``<registry_root>/_batch_counts``
+    (see :func:`read_batch_counts`).
     """
     classified = ops.classify_lines(lines).select("status", "category")
     w = (classified.writeStream.foreachBatch(_publish_batch(registry_root, existing))
@@ -64,6 +71,14 @@ def start_registry_stream(lines: DataFrame, registry_root: str, checkpoint: str,
     return with_trigger(w, trigger).start()
 
 
+def read_batch_counts(spark: SparkSession, registry_root: str) -> DataFrame:
+    """Per-batch status counts of the registry stream (a replayed batch reports once)."""
+    path = f"{registry_root}/_batch_counts"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], BATCH_COUNTS_SCHEMA)
+    return spark.read.schema(BATCH_COUNTS_SCHEMA).parquet(path).dropDuplicates(["batch_id"])
+
+
 def start_split_stream(lines: DataFrame, registry: DataFrame, output_dir: str, checkpoint: str,
                        trigger: str | None = None, files_per_folder: int = 8) -> StreamingQuery:
     """Route registered services' lines into ``category=/day=/hour=`` folders as they arrive.

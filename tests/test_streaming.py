@@ -154,6 +154,8 @@ def test_registry_and_status_streams_restart(spark, scratch):
     _add_log_file(spark, scratch, 1, [(h9, 3, '{"labels":{"%s":"geo"}}' % K), (h10, 1, "{}")])
     assert run() == (["cart", "geo", "web"], {("2025/03/06/09", "categorized"): 2, ("2025/03/06/09", "parse_error"): 1,
                                               ("2025/03/06/10", "uncategorized"): 1})
+    totals = SL.read_batch_counts(spark, f"{scratch}/registry").groupBy().sum().first()
+    assert (totals["sum(categorized)"], totals["sum(uncategorized)"], totals["sum(parse_error)"]) == (2, 1, 1)
 
 
 def test_split_stream_restart_writes_no_line_twice(spark, scratch):
