@@ -202,9 +202,14 @@ def run_filter_logs(spark: SparkSession, lines: DataFrame, category: str, output
 
 
 def run_route_lines(classified: DataFrame, uncategorized_dir: str, quarantine_dir: str) -> None:
-    """Write uncategorized lines and, exactly as stored, unparseable lines to their own outputs."""
+    """Write uncategorized lines as text, and unparseable lines to a Parquet quarantine.
+
+    The quarantine keeps ``file_path, line_no, value`` with each line exactly
+    as stored; text files could not hold lines with carriage returns or line
+    breaks unchanged.
+    """
     ops.uncategorized_lines(classified).select("value").write.text(uncategorized_dir)
-    ops.parse_error_lines(classified).select("value").write.text(quarantine_dir)
+    ops.parse_error_lines(classified).write.parquet(quarantine_dir)
 
 
 def read_registry(spark: SparkSession, registry_root: str) -> DataFrame:

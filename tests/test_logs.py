@@ -332,3 +332,12 @@ def test_registry_history_job_resumes(spark, scratch):
     assert got == {"cart": None, "web": "2025/03/06/09", "auth": "2025/03/06/10", "geo": "2025/03/06/11"}
     want = {r.category: r.first_hour for r in reg.history(existing, ops.classify_lines(more)).collect()}
     assert got == want
+
+
+def test_route_job_writes_both_outputs(spark, scratch):
+    lines = [l for l, _, _ in EDGE_LINES]
+    P.run_route_lines(ops.classify_lines(_frame(spark, lines)), f"{scratch}/unc", f"{scratch}/bad")
+    unc = sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{scratch}/unc").collect())
+    assert unc == sorted(brute.strip_cr(l) for l, s, _ in EDGE_LINES if s == "uncategorized")
+    bad = sorted(r.value for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == sorted(l for l, s, _ in EDGE_LINES if s == "parse_error")
