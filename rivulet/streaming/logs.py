@@ -83,11 +83,18 @@ def start_split_stream(lines: DataFrame, registry: DataFrame, output_dir: str, c
                        trigger: str | None = None, files_per_folder: int = 8) -> StreamingQuery:
     """Route registered services' lines into ``category=/day=/hour=`` folders as they arrive.
 
-    The registry is read once at start and joined as a static side. The file
-    sink commits each batch atomically through its log, so a restart writes
-    no line twice and readers of the folder see only committed files.
+    The registry is read once: on the first start it is written as a snapshot
+    next to the checkpoint, and every micro-batch (and every restart) joins
+    against that snapshot as a static side. The file sink commits each batch
+    atomically through its log, so a restart writes no line twice and readers
+    of the folder see only committed files.
     """
-    rows = split_lines(ops.classify_lines(lines), registry)
+    spark = lines.sparkSession
+    snapshot = f"{checkpoint.rstrip('/')}-registry"
+    if not fs.exists(spark, f"{snapshot}/_SUCCESS"):
+        registry.select("category").distinct().coalesce(1).write.parquet(snapshot)
+    fixed = spark.read.schema("category string").parquet(snapshot)
+    rows = split_lines(ops.classify_lines(lines), fixed)
     shard = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(files_per_folder))
     out = rows.repartition("category", "day", "hour", shard)
     w = (out.writeStream.outputMode("append").format("parquet").partitionBy("category", "day", "hour")

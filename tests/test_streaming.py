@@ -176,4 +176,5 @@ def test_split_stream_restart_writes_no_line_twice(spark, scratch):
                      ("web", "2025-03-06", "09", 1, '{"labels":{"%s":"web"}}' % K)]
     assert run() == first
     _add_log_file(spark, scratch, 1, [(h9, 3, '{"labels":{"%s":"other"}}' % K), (h9, 4, '{"labels":{"%s":"web"}}' % K)])
-    assert len(run()) == 3
+    registry = spark.createDataFrame([("web",), ("007",), ("other",)], "category string")
+    assert len(run()) == 3  # the registry was read once, at the first start
