@@ -178,3 +178,19 @@ def test_split_stream_restart_writes_no_line_twice(spark, scratch):
     _add_log_file(spark, scratch, 1, [(h9, 3, '{"labels":{"%s":"other"}}' % K), (h9, 4, '{"labels":{"%s":"web"}}' % K)])
     registry = spark.createDataFrame([("web",), ("007",), ("other",)], "category string")
     assert len(run()) == 3  # the registry was read once, at the first start
+
+
+def test_stream_archive_feeds_the_hourly_table(spark, scratch):
+    from rivulet.operators import archive as A
+    from rivulet.sources.tables import stream_table
+
+    tables = data_dir("sf0.01")
+    paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
+    SR.run_review_stream(stream_table(spark, tables, "review_messages"), paths, stats=False, quarantine=False)
+    archived = SR.read_archive(spark, paths.archive).withColumnRenamed("day", "archive_day")
+    for day, hour in (("20250306", 9), ("20250304", 0)):
+        RP.run_batch_reviews(spark, paths.archive, f"{scratch}/hourly", day, hour)
+        want = Counter((r.url, r.num_reviews, round(r.avg_score, 9)) for r in A.one_hour(archived, day, hour).collect())
+        got = Counter((r.url, r.num_reviews, round(r.avg_score, 9)) for r in RP.read_hourly_table(spark, f"{scratch}/hourly")
+                      .where(F.col("date") == F.lit(datetime.strptime(day, "%Y%m%d") + timedelta(hours=hour))).collect())
+        assert got == want and sum(c for (_, c, _) in got) > 0
