@@ -207,3 +207,16 @@ def severity_counts(classified: DataFrame) -> DataFrame:
         .groupBy("category", L.hour_of_path(F.col("file_path")).alias("hour"), "severity")
         .agg(F.count("*").alias("num_lines"))
     )
+
+
+def file_inventory(classified: DataFrame) -> DataFrame:
+    """Per exported log file: lines by status, distinct services and the line-number range."""
+    return classified.groupBy("file_path").agg(
+        F.count("*").alias("num_lines"),
+        F.count_if(F.col("status") == L.CATEGORIZED).alias("num_categorized"),
+        F.count_if(F.col("status") == L.UNCATEGORIZED).alias("num_uncategorized"),
+        F.count_if(F.col("status") == L.PARSE_ERROR).alias("num_parse_errors"),
+        F.count_distinct("category").alias("num_services"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )

@@ -94,3 +94,20 @@ def distinct_word_estimate(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     """
     sketch = word_occurrences(lines).agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
     return sketch.select(F.hll_sketch_estimate("_s").cast("double").alias("distinct_words"))
+
+
+def file_stats(lines: DataFrame) -> DataFrame:
+    """Per text file: lines, blank lines (white space only), word occurrences and distinct words.
+
+    Lines are aggregated per file first; distinct words come from the per-file
+    word counts, so no file's words are collected into one row.
+    """
+    per_line = lines.groupBy("file_path").agg(
+        F.count("*").alias("num_lines"),
+        F.count_if(F.col("value").rlike(r"^\s*$")).alias("num_blank_lines"),
+        F.sum(F.size(words(F.col("value")))).cast("bigint").alias("num_words"),
+    )
+    distinct = counts_by_file(lines).groupBy("file_path").agg(F.count("*").alias("num_distinct_words"))
+    return per_line.join(distinct, "file_path", "left").select(
+        "file_path", "num_lines", "num_blank_lines", "num_words",
+        F.coalesce(F.col("num_distinct_words"), F.lit(0)).alias("num_distinct_words"))

@@ -169,6 +169,11 @@ def service_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.severity_counts(ops.classify_lines(lines, extra=("severity",)))
 
 
+def log_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exported log file: lines by status, distinct services and line-number range."""
+    return ops.file_inventory(_classified(spark, tables_dir))
+
+
 def late_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return ops.late_entries(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))

@@ -51,6 +51,11 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.distinct_word_estimate(text_lines(spark, tables_dir))
 
 
+def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text file: lines, blank lines, word occurrences and distinct words."""
+    return W.file_stats(text_lines(spark, tables_dir))
+
+
 def run_wordcount(spark: SparkSession, lines: DataFrame, output_dir: str) -> None:
     """Write ``word: count`` lines as text files (for example over ``scan_text_lines`` input)."""
     W.formatted_counts(W.word_counts(lines)).write.text(output_dir)

@@ -341,3 +341,18 @@ def test_route_job_writes_both_outputs(spark, scratch):
     assert unc == sorted(brute.strip_cr(l) for l, s, _ in EDGE_LINES if s == "uncategorized")
     bad = sorted(r.value for r in spark.read.parquet(f"{scratch}/bad").collect())
     assert bad == sorted(l for l, s, _ in EDGE_LINES if s == "parse_error")
+
+
+def test_log_file_inventory(spark):
+    tables = data_dir("odd")
+    rows = duckdb.sql(f"select file_path, line_no, value from '{tables}/log_lines.parquet'").fetchall()
+    want = {}
+    for p, n, v in rows:
+        s, c = brute.classify(v)
+        t, cat, unc, err, names, lo, hi = want.get(p, (0, 0, 0, 0, set(), n, n))
+        names = names | ({c} if c is not None else set())
+        want[p] = (t + 1, cat + (s == "categorized"), unc + (s == "uncategorized"), err + (s == "parse_error"),
+                   names, min(lo, n), max(hi, n))
+    got = {r.file_path: (r.num_lines, r.num_categorized, r.num_uncategorized, r.num_parse_errors, r.num_services,
+                         r.first_line_no, r.last_line_no) for r in P.log_file_inventory(spark, tables).collect()}
+    assert got == {p: (t, a, b, c, len(ns), lo, hi) for p, (t, a, b, c, ns, lo, hi) in want.items()}

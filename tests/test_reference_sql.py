@@ -33,6 +33,7 @@ QUERIES = {
     "duplicate_log_lines": logs.duplicate_log_lines,
     "compact_review_archive": reviews.compact_review_archive,
     "url_variant_groups": reviews.url_variant_groups,
+    "text_file_stats": words.text_file_stats,
     "streaming_word_count": streams.streaming_word_count,
 }
 
