@@ -6,7 +6,7 @@ message id (and are copies), so each id counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import reviews as R
@@ -92,3 +92,45 @@ def window_stats(reviews: DataFrame, event_time: Column, seconds: int, processin
 def reason_counts(rejects: DataFrame) -> DataFrame:
     """``reason, num_messages`` over rejected messages (one per id)."""
     return rejects.groupBy("reason").agg(F.count("*").alias("num_messages"))
+
+
+def arrival_lateness(messages: DataFrame, block_rows: int = 100_000) -> DataFrame:
+    """How far behind the newest publish time seen so far each delivery arrives.
+
+    Arrival order is file order, then row order within a file
+    (``_metadata.file_path``, ``_metadata.row_index``). A delivery's lateness
+    is the largest publish time among earlier deliveries minus its own (zero
+    when none is later): the watermark delay a stream needs so the delivery
+    is not dropped when each row is its own micro-batch.
+
+    The running maximum is a parallel prefix: rows are cut into blocks of
+    ``block_rows`` consecutive rows; a window inside each block (bounded
+    size) gives the running maximum within the block, and a window over the
+    per-block maxima (one row per block) gives everything before the block.
+    Returns ``publish_time, lateness_s`` per delivery.
+    """
+    rows = messages.select(
+        "publish_time",
+        F.col("_metadata.file_path").alias("_f"),
+        F.col("_metadata.row_index").alias("_i"),
+    ).withColumn("_b", F.floor(F.col("_i") / F.lit(block_rows)))
+    before = Window.unboundedPreceding
+    blocks = rows.groupBy("_f", "_b").agg(F.max("publish_time").alias("_bm"))
+    prior = blocks.select(
+        "_f", "_b", F.max("_bm").over(Window.orderBy("_f", "_b").rowsBetween(before, -1)).alias("_pm"))
+    from rivulet.operators.common import bounded_broadcast
+
+    within = Window.partitionBy("_f", "_b").orderBy("_i").rowsBetween(before, -1)
+    seen = rows.withColumn("_wm", F.max("publish_time").over(within)).join(bounded_broadcast(prior), ["_f", "_b"])
+    newest = F.greatest(F.col("_wm"), F.col("_pm"))
+    lateness = F.when(newest > F.col("publish_time"), seconds_between(newest, F.col("publish_time"))).otherwise(0.0)
+    return seen.select("publish_time", lateness.alias("lateness_s"))
+
+
+def lateness_by_hour(lateness: DataFrame) -> DataFrame:
+    """Per UTC hour of publish time: deliveries, deliveries behind the newest seen, largest lateness."""
+    return lateness.groupBy(hour_start(F.col("publish_time")).alias("hour")).agg(
+        F.count("*").alias("num_deliveries"),
+        F.count_if(F.col("lateness_s") > 0).alias("num_out_of_order"),
+        F.max("lateness_s").alias("max_lateness_s"),
+    )

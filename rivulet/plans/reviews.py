@@ -74,6 +74,16 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reason_counts(review_rejects(spark, tables_dir))
 
 
+def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of publish time, how far deliveries arrive behind the newest publish time already seen.
+
+    ``max_lateness_s`` over all hours is the smallest watermark delay with
+    which the streaming job drops no delivery when the table is read in order.
+    """
+    use_utc(spark)
+    return R.lateness_by_hour(R.arrival_lateness(read_table(spark, tables_dir, "review_messages")))
+
+
 def window_url_stats(spark: SparkSession, tables_dir: str, seconds: int = 300) -> DataFrame:
     """Per-URL count and mean score in tumbling windows of publish time, over the whole message table.
 
