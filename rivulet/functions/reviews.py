@@ -44,10 +44,12 @@ def decode_payload(payload: Column) -> Column:
 
 
 def is_utf8(text: Column) -> Column:
+    """True when the text decoded from payload bytes is well-formed UTF-8 (null input counts as invalid)."""
     return F.coalesce(F.is_valid_utf8(text), F.lit(False))
 
 
 def parse_review_fields(text: Column) -> Column:
+    """Strict ``from_json`` of a payload into variant-typed ``url``, ``review`` and ``post_time``."""
     return parse_object(text, REVIEW_FIELDS)
 
 

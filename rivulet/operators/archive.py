@@ -15,6 +15,7 @@ from rivulet.operators.reviews import window_stats
 
 
 def scored(archive: DataFrame) -> DataFrame:
+    """Archive rows that are reviews: URL and score both present."""
     return archive.where(F.col("url").isNotNull() & F.col("score").isNotNull())
 
 
@@ -74,6 +75,7 @@ def distinct_rows(archive: DataFrame) -> DataFrame:
 
 
 def file_inventory(archive: DataFrame) -> DataFrame:
+    """Per archive day and file: rows (all, repeats included), distinct non-null URLs and post-time range."""
     return archive.groupBy("archive_day", "file_name").agg(
         F.count("*").alias("num_rows"),
         F.count_distinct("url").alias("num_urls"),
@@ -105,16 +107,19 @@ def window_gaps(archive: DataFrame, seconds: int = 900) -> DataFrame:
 
 
 def score_histogram(archive: DataFrame) -> DataFrame:
+    """Reviews per URL and score value; scores outside the usual range keep their own rows."""
     return scored(archive).groupBy("url", "score").agg(F.count("*").alias("num_reviews"))
 
 
 def daily_summary(archive: DataFrame) -> DataFrame:
+    """Per archive day and URL: review count, mean, lowest and highest score."""
     return scored(archive).groupBy(F.col("archive_day").alias("day"), "url").agg(
         F.count("*").alias("num_reviews"), F.avg("score").alias("avg_score"),
         F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 
 def url_summary(archive: DataFrame) -> DataFrame:
+    """Per URL: review count, mean score, and first and last post time (millisecond timestamps)."""
     return scored(archive).groupBy("url").agg(
         F.count("*").alias("num_reviews"), F.avg("score").alias("avg_score"),
         F.timestamp_millis(F.min("post_time")).alias("first_post"),

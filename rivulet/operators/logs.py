@@ -34,6 +34,7 @@ def entries(classified: DataFrame) -> DataFrame:
 
 
 def categorized(classified: DataFrame) -> DataFrame:
+    """Only the lines classified ``categorized``."""
     return classified.where(F.col("status") == L.CATEGORIZED)
 
 
@@ -87,6 +88,7 @@ def filter_category(lines: DataFrame, category: str, label_key: str = L.SERVICE_
 
 
 def uncategorized_lines(classified: DataFrame) -> DataFrame:
+    """Lines without a service name, without one trailing carriage return."""
     return classified.where(F.col("status") == L.UNCATEGORIZED).select(
         "file_path", "line_no", F.col("line").alias("value"))
 

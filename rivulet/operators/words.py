@@ -26,6 +26,7 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every distinct word (exact, case-sensitive)."""
     return word_occurrences(lines).groupBy("word").agg(F.count("*").alias("count"))
 
 
@@ -35,6 +36,7 @@ def formatted_counts(counts: DataFrame) -> DataFrame:
 
 
 def counts_by_file(lines: DataFrame) -> DataFrame:
+    """Occurrences of each word within each file."""
     return (
         lines.select("file_path", F.explode(words(F.col("value"))).alias("word"))
         .groupBy("file_path", "word").agg(F.count("*").alias("count"))

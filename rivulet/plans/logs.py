@@ -66,10 +66,12 @@ def filter_logs(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CA
 
 
 def uncategorized_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that carry no service name (``file_path, line_no, value``), routed to their own output."""
     return ops.uncategorized_lines(_classified(spark, tables_dir))
 
 
 def log_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are not one strict JSON object, exactly as stored, for quarantine."""
     return ops.parse_error_lines(_classified(spark, tables_dir))
 
 
@@ -109,19 +111,23 @@ def split_logs_by_service(spark: SparkSession, tables_dir: str, first_hour: str
 
 
 def unregistered_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that wrote lines but are not registered, so the split leaves their lines out."""
     counts = ops.category_line_counts(_classified(spark, tables_dir))
     return reg.unregistered(counts, bounded_broadcast(registry_names(spark, tables_dir)))
 
 
 def hourly_category_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct services of every hour of receipt, as an hourly categorize run lists them, in one job."""
     return ops.categories_by_hour(_classified(spark, tables_dir))
 
 
 def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry after replaying every hour in order, with the hour each name joined (null for existing names)."""
     return reg.history(registry_names(spark, tables_dir), _classified(spark, tables_dir))
 
 
 def new_categories(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
+    """Services of one hour (``YYYY/MM/DD/HH`` prefix of ``file_path``) missing from the registry, with their line counts."""
     use_utc(spark)
     hour_lines = read_table(spark, tables_dir, "log_lines").where(F.col("file_path").startswith(hour))
     counts = ops.categorized(ops.classify_lines(hour_lines)).groupBy("category").agg(F.count("*").alias("num_lines"))
@@ -129,22 +135,27 @@ def new_categories(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOU
 
 
 def idle_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered services that wrote no line in the data."""
     return reg.idle(registry_names(spark, tables_dir), _classified(spark, tables_dir))
 
 
 def uncategorized_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncategorized lines per reason the service name is missing."""
     return ops.missing_reasons(_classified(spark, tables_dir, with_reason=True))
 
 
 def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts stored on two or more lines of one file (exports that repeated a line), with the first line number."""
     return ops.duplicate_lines(read_table(spark, tables_dir, "log_lines"))
 
 
 def category_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service names that differ only by case or surrounding white space, with their line counts."""
     return ops.case_conflicts(_classified(spark, tables_dir))
 
 
 def log_sample_per_service(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """A seeded random sample of ``min(k, n)`` lines per service for inspection."""
     return ops.sample_per_category(_classified(spark, tables_dir), k, seed)
 
 
@@ -175,6 +186,7 @@ def log_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly file, entries whose own timestamp is before the file's hour, and the largest delay in seconds."""
     use_utc(spark)
     return ops.late_entries(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))
 

@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def reference_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     folder = resources.files("rivulet.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL of one query."""
     return (resources.files("rivulet.plans") / "sql" / f"{name}.sql").read_text(encoding="utf-8")

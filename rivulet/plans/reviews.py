@@ -56,11 +56,13 @@ def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ids the broker delivered more than once, with their publish time and delivery count."""
     use_utc(spark)
     return R.redelivered(read_table(spark, tables_dir, "review_messages").select("message_id", "publish_time"))
 
 
 def message_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of publish time, the delay between a review's post time and its publish time."""
     return R.delivery_lag(reviews(spark, tables_dir))
 
 
@@ -126,46 +128,57 @@ def hourly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cogroup_totals_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slot and URL, total score and count computed separately and joined by key; the mean equals the hourly statistics."""
     return A.totals_and_counts(_archive(spark, tables_dir))
 
 
 def window_stats_backfill(spark: SparkSession, tables_dir: str, seconds: int = 300) -> DataFrame:
+    """The 300-second window statistics rebuilt from the archive (post time as event time) for periods the stream missed."""
     return A.window_backfill(_archive(spark, tables_dir), seconds)
 
 
 def dedup_review_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows without the repeats that redeliveries stored twice."""
     return A.distinct_rows(_archive(spark, tables_dir))
 
 
 def archive_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive day and file: rows, distinct URLs and post-time range."""
     return A.file_inventory(_archive(spark, tables_dir))
 
 
 def archive_gaps(spark: SparkSession, tables_dir: str, seconds: int = 900) -> DataFrame:
+    """900-second archive windows with no file between the first and last archived window."""
     return A.window_gaps(_archive(spark, tables_dir), seconds)
 
 
 def url_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distribution of review scores per URL over the whole archive."""
     return A.score_histogram(_archive(spark, tables_dir))
 
 
 def daily_url_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive day and URL: review count, mean, lowest and highest score."""
     return A.daily_summary(_archive(spark, tables_dir))
 
 
 def url_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL over the whole archive: count, mean score, first and last post time."""
     return A.url_summary(_archive(spark, tables_dir))
 
 
 def approx_url_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of score per archive day and URL (bounded sketch per group)."""
     return A.score_quantiles(_archive(spark, tables_dir))
 
 
 def midnight_slot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived reviews stored under another day than their UTC post day; the hourly jobs count them in the folder's day."""
     return A.day_mismatch(_archive(spark, tables_dir))
 
 
 def review_processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of processing time, the delay between posting a review and the archive job processing it."""
     return A.processing_lag(_archive(spark, tables_dir))
 
 
@@ -175,6 +188,7 @@ def url_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows back as UTF-8 JSON review messages (``payload``), for replay into a message sink."""
     return A.as_messages(_archive(spark, tables_dir))
 
 
@@ -192,16 +206,19 @@ def generate_reviews(spark: SparkSession, tables_dir: str, n: int = 1_000_000, s
 # --- hourly table ---------------------------------------------------------------
 
 def dedup_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly table without rows that reruns appended twice."""
     use_utc(spark)
     return H.distinct_rows(read_table(spark, tables_dir, "url_hourly_stats"))
 
 
 def hourly_stats_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded hourly rows compared with a recomputation from the archive: missing, extra, conflicting or different pairs."""
     use_utc(spark)
     return H.reconcile(read_table(spark, tables_dir, "url_hourly_stats"), hourly_backfill(spark, tables_dir))
 
 
 def hourly_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly table after replacing every slot that the recomputation covers."""
     use_utc(spark)
     return H.upsert(read_table(spark, tables_dir, "url_hourly_stats"), hourly_backfill(spark, tables_dir))
 

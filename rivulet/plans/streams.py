@@ -58,6 +58,7 @@ def streaming_split_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_log_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-hour counts of categorized, uncategorized and unparseable lines from the log stream."""
     use_utc(spark)
     root = new_run_dir(spark, "streaming_log_status_counts")
     q = SL.start_status_count_stream(stream_table(spark, tables_dir, "log_lines"), f"{root}/results",
@@ -67,6 +68,7 @@ def streaming_log_status_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts kept current from the text stream; the final table equals the batch word count."""
     use_utc(spark)
     root = new_run_dir(spark, "streaming_word_count")
     q = SW.start_word_count_stream(stream_table(spark, tables_dir, "text_lines"), f"{root}/results",

@@ -12,6 +12,7 @@ from rivulet.sources.tables import read_table
 
 
 def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -> DataFrame:
+    """``text_lines``, optionally restricted to files matching a glob over ``file_path``."""
     lines = spread(read_table(spark, tables_dir, "text_lines"), "file_path", "line_no")
     if files and files != "*":
         lines = lines.where(F.col("file_path").rlike(glob_regex(files)))
@@ -19,10 +20,12 @@ def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word occurrence with its 1-based position in the line."""
     return W.tokens(text_lines(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every distinct word in the collection, case-sensitive."""
     return W.word_counts(text_lines(spark, tables_dir))
 
 
@@ -32,22 +35,27 @@ def wordcount(spark: SparkSession, tables_dir: str, files: str | None = None) ->
 
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word within each file."""
     return W.counts_by_file(text_lines(spark, tables_dir))
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, the number of files holding it and its total occurrences."""
     return W.document_frequency(text_lines(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, ties by word in code-point order."""
     return W.top_k(W.word_counts(text_lines(spark, tables_dir)), k)
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words (at least 0.1% of occurrences) with approximate counts from a bounded sketch."""
     return W.frequent_words(text_lines(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct words from a HyperLogLog sketch."""
     return W.distinct_word_estimate(text_lines(spark, tables_dir))
 
 

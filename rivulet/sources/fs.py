@@ -13,11 +13,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 

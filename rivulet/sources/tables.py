@@ -12,6 +12,7 @@ from rivulet.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -103,6 +103,7 @@ def start_split_stream(lines: DataFrame, registry: DataFrame, output_dir: str, c
 
 
 def read_split(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Lines written by the split stream, read back through the sink's commit log."""
     return spark.read.schema(SPLIT_SCHEMA).parquet(output_dir).select(
         "category", "day", "hour", "file_path", "line_no", "value")
 
@@ -123,8 +124,10 @@ def start_status_count_stream(lines: DataFrame, results: str, checkpoint: str, t
 
 
 def read_status_counts(spark: SparkSession, results: str) -> DataFrame:
+    """The current per-hour status counts of the status-count stream."""
     return read_latest(spark, results, "hour string, status string, num_lines bigint", ["hour", "status"], ["num_lines"])
 
 
 def run(*queries: StreamingQuery) -> None:
+    """Wait for streaming queries started with an available-now trigger; re-raise a failure."""
     wait(*queries)

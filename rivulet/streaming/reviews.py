@@ -61,11 +61,13 @@ def once(messages: DataFrame, delay: str) -> DataFrame:
 
 
 def stats_frame(decoded: DataFrame, window_seconds: int) -> DataFrame:
+    """Window statistics of the valid reviews, with the job's clock as processing time."""
     return R.window_stats(R.valid_reviews(decoded), F.col("publish_time"), window_seconds,
                           processing_time=F.timestamp_seconds(job_clock_seconds()))
 
 
 def archive_frame(decoded: DataFrame, archive_seconds: int, shards: int) -> DataFrame:
+    """Valid reviews with their 900-second window folder (``day``, ``hhmm``), spread over shards."""
     reviews = R.valid_reviews(decoded)
     start = F.window(F.col("publish_time"), f"{archive_seconds} seconds").start
     rows = reviews.select(
@@ -78,6 +80,7 @@ def archive_frame(decoded: DataFrame, archive_seconds: int, shards: int) -> Data
 
 
 def quarantine_frame(decoded: DataFrame) -> DataFrame:
+    """Invalid messages with the reason they were rejected."""
     return decoded.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "payload", "reason")
 
 

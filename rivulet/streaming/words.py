@@ -18,4 +18,5 @@ def start_word_count_stream(lines: DataFrame, results: str, checkpoint: str, tri
 
 
 def read_word_counts(spark: SparkSession, results: str) -> DataFrame:
+    """The current counts of the word-count stream."""
     return read_latest(spark, results, "word string, count bigint", ["word"], ["count"])
