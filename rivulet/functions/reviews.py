@@ -114,24 +114,50 @@ def json_string(s: Column) -> Column:
 def shortest_float_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, always with a digit after the point.
 
-    Matches the common ``repr`` form: plain notation for 1e-4 <= |x| < 1e16,
-    otherwise ``<mantissa>e<sign><two or more digits>``.
+    The digits are the fewest significant digits (1 to 17) whose correctly
+    rounded value reads back as the same double; the candidates are tried in
+    order and evaluation stops at the first that round-trips. The layout is
+    the common ``repr`` form: plain notation for exponents -4 to 15
+    (``4.0``, ``0.0001``), otherwise ``<digit>[.<digits>]e<sign><two or more digits>``.
+    An exact decimal tie at the last digit (possible only for very large
+    integral values) rounds half up.
     """
-    java = x.cast("string")  # Java's shortest repr, E notation outside [1e-3, 1e7)
-    mantissa = F.regexp_extract(java, r"^(-?[0-9.]+)E", 1)
-    exponent = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
-    ax = F.abs(x)
-    plain_from_e = F.regexp_replace(
-        F.regexp_replace(java.try_cast("decimal(38,20)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    mant_short = F.regexp_replace(mantissa, r"\.0$", "")
-    sci = F.concat(
-        mant_short, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
+    first = None
+    for p in range(1, 18):
+        candidate = F.format_string(f"%.{p - 1}e", x)
+        hit = candidate.try_cast("double") == x
+        first = F.when(hit, candidate) if first is None else first.when(hit, candidate)
+    parts = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+
+    def split(sci: Column) -> Column:
+        return F.struct(
+            F.regexp_extract(sci, parts, 1).alias("sign"),
+            F.regexp_extract(sci, parts, 2).alias("lead"),
+            F.regexp_extract(sci, parts, 3).alias("rest"),
+            F.regexp_extract(sci, parts, 4).cast("int").alias("e"),
+        )
+
+    def layout(t: Column) -> Column:
+        digits = F.concat(t["lead"], t["rest"])
+        e, n = t["e"], F.length(F.concat(t["lead"], t["rest"]))
+        whole = F.when(n > e + 1, digits.substr(F.lit(1), e + 1)).otherwise(F.concat(digits, F.repeat(F.lit("0"), e + 1 - n)))
+        fraction = F.when(n > e + 1, digits.substr(e + 2, n)).otherwise(F.lit("0"))
+        plain = F.when(e >= 0, F.concat(whole, F.lit("."), fraction)).otherwise(
+            F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits))
+        exp_digits = F.abs(e).cast("string")
+        scientific = F.concat(
+            t["lead"], F.when(t["rest"] != "", F.concat(F.lit("."), t["rest"])).otherwise(F.lit("")),
+            F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+            F.when(F.length(exp_digits) < 2, F.concat(F.lit("0"), exp_digits)).otherwise(exp_digits),
+        )
+        return F.concat(t["sign"], F.when((e >= -4) & (e < 16), plain).otherwise(scientific))
+
+    laid_out = F.transform(F.array(F.transform(F.array(first), split)[0]), layout)[0]
     return (
-        F.when(~java.contains("E"), java)
-        .when((ax >= F.lit(1e-4)) & (ax < F.lit(1e16)), plain_from_e)
-        .otherwise(sci)
+        F.when(F.isnan(x), F.lit("NaN"))
+        .when(x == F.lit(float("inf")), F.lit("Infinity"))
+        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+        .otherwise(laid_out)
     )
 
 
