@@ -63,7 +63,9 @@ def _missing_reason(line: Column, parsed: Column, label_key: str) -> Column:
     labels = parsed["labels"]
     service = labels[label_key]
     has_labels = F.array_contains(F.json_object_keys(line), "labels")
-    has_service = F.array_contains(F.json_object_keys(F.get_json_object(line, "$.labels")), label_key)
+    # The raw text of the last ``labels`` member, so repeated keys resolve as in the classification.
+    labels_text = F.from_json(line, T.StructType([T.StructField("labels", T.StringType())]))["labels"]
+    has_service = F.array_contains(F.json_object_keys(labels_text), label_key)
     return (
         F.when(~F.coalesce(has_labels, F.lit(False)), F.lit("no_labels"))
         .when(labels.isNull(), F.lit("null_labels"))

@@ -113,9 +113,11 @@ def test_uncategorized_reasons(spark):
     want = Counter(brute.reason(v) for (v,) in rows if brute.classify(v)[0] == "uncategorized")
     got = {r.reason: r.num_lines for r in P.uncategorized_reasons(spark, tables).collect()}
     assert got == dict(want)
-    lines = ["{}", '{"labels":null}', '{"labels":{}}', '{"labels":{"%s":null}}' % K, '{"labels":{"%s":""}}' % K]
+    lines = ["{}", '{"labels":null}', '{"labels":{}}', '{"labels":{"%s":null}}' % K, '{"labels":{"%s":""}}' % K,
+             '{"labels":{"%s":"x"},"labels":{}}' % K, '{"labels":{},"labels":{"%s":null}}' % K]
     got = {r.reason: r.num_lines for r in ops.missing_reasons(ops.classify_lines(_frame(spark, lines), with_reason=True)).collect()}
-    assert got == {"no_labels": 1, "null_labels": 1, "no_service": 1, "null_service": 1, "empty_service": 1}
+    assert got == {"no_labels": 1, "null_labels": 1, "no_service": 2, "null_service": 2, "empty_service": 1}
+    assert Counter(brute.reason(v) for v in lines) == Counter(got)
 
 
 def _existing(tables):
