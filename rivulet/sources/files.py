@@ -11,9 +11,14 @@ def scan_text_lines(spark: SparkSession, paths: str | list[str], glob_filter: st
 
     Splitting on ``\\n`` alone keeps the ``\\r`` of CRLF files, which the log
     operators strip explicitly. Files may be split across tasks, so no line
-    number is known here: ``line_no`` is null.
+    number is known here: ``line_no`` is null. Hourly log files are named
+    ``HH:00:00_HH:59:59_Sn.json``; the checksummed local file system cannot
+    open names with ``:``, so local reads use the raw local file system (a
+    per-read Hadoop option that leaves other file systems alone).
     """
-    reader = spark.read.option("lineSep", "\n")
+    reader = (spark.read.option("lineSep", "\n")
+              .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+              .option("fs.file.impl.disable.cache", "true"))
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     df = reader.text(paths)
