@@ -36,15 +36,20 @@ def scan_log_hour(spark: SparkSession, root: str, day: str, hour: int | None = N
     return scan_text_lines(spark, folder, glob_filter=pattern)
 
 
-def scan_list_objects(spark: SparkSession, prefix_dir: str) -> DataFrame:
-    """Every object under a folder as ``object_name, body`` (whole text per object).
+def scan_list_objects(spark: SparkSession, root: str, prefix: str = "categories") -> DataFrame:
+    """Every object under ``<root>/<prefix>`` as ``object_name, body`` (whole text per object).
 
-    A folder that does not exist yet gives an empty frame, so a first run
-    with no registry succeeds.
+    Object names are relative to ``root`` (``categories/registry.txt``), as in
+    an object store listing. A prefix that does not exist yet gives an empty
+    frame, so a first run with no registry succeeds.
     """
+    import re
+
     from rivulet.sources.fs import exists
 
-    if not exists(spark, prefix_dir):
+    folder = f"{root.rstrip('/')}/{prefix.strip('/')}"
+    if not exists(spark, folder):
         return spark.createDataFrame([], "object_name string, body string")
-    df = spark.read.option("recursiveFileLookup", "true").text(prefix_dir, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("object_name"), F.col("value").alias("body"))
+    df = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    relative = F.regexp_extract(F.col("_metadata.file_path"), f".*/({re.escape(prefix.strip('/'))}/.*)$", 1)
+    return df.select(relative.alias("object_name"), F.col("value").alias("body"))
