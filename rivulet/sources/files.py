@@ -30,10 +30,16 @@ def scan_text_lines(spark: SparkSession, paths: str | list[str], glob_filter: st
 
 
 def scan_log_hour(spark: SparkSession, root: str, day: str, hour: int | None = None) -> DataFrame:
-    """Log files of one day (``YYYY/MM/DD``) or one hour of it (files ``HH*.json``)."""
-    folder = f"{root.rstrip('/')}/{day}"
+    """Log files of one day (``YYYY/MM/DD``) or one hour of it (files ``HH*.json``).
+
+    ``file_path`` is relative to ``root`` (``YYYY/MM/DD/HH:00:00_HH:59:59_Sn.json``),
+    as in the exported layout, so day and hour of receipt can be read from it.
+    """
+    folder = f"{root.rstrip('/')}/{day.strip('/')}"
     pattern = f"{hour:02d}*.json" if hour is not None else "*.json"
-    return scan_text_lines(spark, folder, glob_filter=pattern)
+    lines = scan_text_lines(spark, folder, glob_filter=pattern)
+    name = F.regexp_extract(F.col("file_path"), r"([^/]+)$", 1)
+    return lines.withColumn("file_path", F.concat(F.lit(day.strip("/") + "/"), name))
 
 
 def scan_list_objects(spark: SparkSession, root: str, prefix: str = "categories") -> DataFrame:
