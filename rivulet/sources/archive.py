@@ -31,3 +31,16 @@ def scan_archive_day(spark: SparkSession, root: str, day: str, partitioned: bool
     rows = spark.read.schema(ROW).parquet(f"{root}/{day}")
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
     return rows.select(F.lit(day).alias("archive_day"), name.alias("file_name"), *ROW.fieldNames())
+
+
+def scan_archive(spark: SparkSession, root: str, partitioned: bool = True) -> DataFrame:
+    """Every day of the archive in the table shape (``archive_day, file_name, url, score, post_time, processing_time``)."""
+    root = root.rstrip("/")
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    if partitioned:
+        schema = T.StructType(ROW.fields + [T.StructField("day", T.StringType()), T.StructField("hhmm", T.StringType())])
+        rows = spark.read.schema(schema).parquet(root)
+        return rows.select(F.col("day").alias("archive_day"), name.alias("file_name"), *ROW.fieldNames())
+    rows = spark.read.schema(ROW).option("recursiveFileLookup", "true").parquet(root)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{8})/[^/]+$", 1)
+    return rows.select(day.alias("archive_day"), name.alias("file_name"), *ROW.fieldNames())

@@ -194,3 +194,16 @@ def test_stream_archive_feeds_the_hourly_table(spark, scratch):
         got = Counter((r.url, r.num_reviews, round(r.avg_score, 9)) for r in RP.read_hourly_table(spark, f"{scratch}/hourly")
                       .where(F.col("date") == F.lit(datetime.strptime(day, "%Y%m%d") + timedelta(hours=hour))).collect())
         assert got == want and sum(c for (_, c, _) in got) > 0
+
+
+def test_compacting_the_stream_archive_keeps_its_rows(spark, scratch):
+    from rivulet.sources.archive import scan_archive
+    from rivulet.sources.tables import stream_table
+
+    paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
+    SR.run_review_stream(stream_table(spark, data_dir("sf0.001"), "review_messages"), paths, stats=False, quarantine=False)
+    archive = scan_archive(spark, paths.archive)
+    version = RP.run_compact_archive(spark, archive, f"{scratch}/compacted", target_bytes=1_000_000)
+    back = RP.read_archive_version(spark, version)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in archive.collect())
+    assert back.select("archive_day").distinct().count() == archive.select("archive_day").distinct().count() > 1
