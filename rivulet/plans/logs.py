@@ -101,12 +101,14 @@ def split_lines(classified: DataFrame, registry: DataFrame) -> DataFrame:
 def split_logs_by_service(spark: SparkSession, tables_dir: str, first_hour: str | None = None, last_hour: str | None = None) -> DataFrame:
     """Every registered service's lines by day and hour of receipt, in one scan."""
     use_utc(spark)
-    lines = spread(read_table(spark, tables_dir, "log_lines"), "file_path", "line_no")
-    hour = L.hour_of_path(F.col("file_path"))
+    lines = read_table(spark, tables_dir, "log_lines")
+    # Hours are prefixes of file_path, so an hour range is a plain string range
+    # on the path, which the Parquet scan can use to skip row groups.
     if first_hour:
-        lines = lines.where(hour >= first_hour)
+        lines = lines.where(F.col("file_path") >= F.lit(first_hour))
     if last_hour:
-        lines = lines.where(hour <= last_hour)
+        lines = lines.where(F.col("file_path") < F.lit(last_hour + "\uffff"))
+    lines = spread(lines, "file_path", "line_no")
     return split_lines(ops.classify_lines(lines), registry_names(spark, tables_dir))
 
 

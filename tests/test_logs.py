@@ -358,3 +358,12 @@ def test_log_file_inventory(spark):
     got = {r.file_path: (r.num_lines, r.num_categorized, r.num_uncategorized, r.num_parse_errors, r.num_services,
                          r.first_line_no, r.last_line_no) for r in P.log_file_inventory(spark, tables).collect()}
     assert got == {p: (t, a, b, c, len(ns), lo, hi) for p, (t, a, b, c, ns, lo, hi) in want.items()}
+
+
+def test_split_hour_range_is_pushed_and_exact(spark):
+    tables = data_dir("odd")
+    ranged = P.split_logs_by_service(spark, tables, first_hour="2025/03/06/09", last_hour="2025/03/06/11")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_path,2025/03/06/09)" in plan
+    full = P.split_logs_by_service(spark, tables).where(F.col("file_path").substr(1, 13).between("2025/03/06/09", "2025/03/06/11"))
+    assert Counter(tuple(r) for r in ranged.collect()) == Counter(tuple(r) for r in full.collect()) != Counter()
