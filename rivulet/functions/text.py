@@ -50,3 +50,18 @@ def glob_regex(pattern: str) -> str:
         i += 1
     out.append("$")
     return "".join(out)
+
+
+def glob_prefix(pattern: str) -> str:
+    """The literal text before the first wildcard of a glob (``2025/03/06/09*`` gives ``2025/03/06/09``)."""
+    for i, c in enumerate(pattern):
+        if c in "*?[":
+            return pattern[:i]
+    return pattern
+
+
+def matches_glob(path: Column, pattern: str) -> Column:
+    """Exact glob match; the literal prefix is also stated on its own, so the scan can skip row groups."""
+    exact = path.rlike(glob_regex(pattern))
+    prefix = glob_prefix(pattern)
+    return path.startswith(prefix) & exact if prefix else exact

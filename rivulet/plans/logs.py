@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import logs as L
-from rivulet.functions.text import glob_regex
+from rivulet.functions.text import matches_glob
 from rivulet.operators import logs as ops
 from rivulet.operators import registry as reg
 from rivulet.operators.anomalies import slot_anomalies
@@ -27,7 +27,7 @@ def log_lines(spark: SparkSession, tables_dir: str, files: str | None = None) ->
     """``log_lines``, optionally restricted to files matching a glob over ``file_path``."""
     lines = read_table(spark, tables_dir, "log_lines")
     if files and files != "*":
-        lines = lines.where(F.col("file_path").rlike(glob_regex(files)))
+        lines = lines.where(matches_glob(F.col("file_path"), files))
     return lines
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import glob_regex
+from rivulet.functions.text import matches_glob
 from rivulet.operators import words as W
 from rivulet.operators.common import spread
 from rivulet.sources.tables import read_table
@@ -15,7 +15,7 @@ def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -
     """``text_lines``, optionally restricted to files matching a glob over ``file_path``."""
     lines = spread(read_table(spark, tables_dir, "text_lines"), "file_path", "line_no")
     if files and files != "*":
-        lines = lines.where(F.col("file_path").rlike(glob_regex(files)))
+        lines = lines.where(matches_glob(F.col("file_path"), files))
     return lines
 
 
