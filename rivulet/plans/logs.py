@@ -208,7 +208,9 @@ def run_categorize_logs(spark: SparkSession, lines: DataFrame, output_dir: str)
     write, so the input is read once.
     """
     classified, obs = _observed_counts(ops.classify_lines(lines), "categorize_logs")
-    ops.distinct_categories(classified).write.text(output_dir)
+    # One list object: the names are at most one row per service after the
+    # distinct, so gathering them into a single writer task is bounded.
+    ops.distinct_categories(classified).coalesce(1).write.text(output_dir)
     return dict(obs.get)
 
 
