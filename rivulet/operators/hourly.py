@@ -29,9 +29,9 @@ def upsert(table: DataFrame, new: DataFrame) -> DataFrame:
 def reconcile(table: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Compare loaded rows with recomputed ones per ``date, url`` inside both date ranges.
 
-    Status is ``missing`` (no table row), ``extra`` (no new row), ``conflict``
-    (two or more distinct table rows) or ``different`` (values disagree);
-    equal pairs give no row. The date bounds are scalar subqueries.
+    Status is ``missing`` (no table row), ``conflict`` (two or more distinct
+    table rows, with or without a new row), ``extra`` (one table row, no new
+    row) or ``different`` (values disagree); equal pairs give no row. The date bounds are scalar subqueries.
     """
     loaded = distinct_rows(table)
     lo = F.greatest(loaded.select(F.min("date")).scalar(), new.select(F.min("date")).scalar())
@@ -54,8 +54,8 @@ def reconcile(table: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> DataFr
     )
     status = (
         F.when(F.col("_n").isNull(), F.lit("missing"))
-        .when(F.col("_new").isNull(), F.lit("extra"))
         .when(~single, F.lit("conflict"))
+        .when(F.col("_new").isNull(), F.lit("extra"))
         .when(differs, F.lit("different"))
     )
     return j.withColumn("status", status).where(F.col("status").isNotNull()).select(
