@@ -4,7 +4,6 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import reviews as R
