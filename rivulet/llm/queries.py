@@ -12,7 +12,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import exact_dedup, mixing, packing, quality_rules, sharding, simhash, url_filter
+from rivulet.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash, url_filter
 from rivulet.llm import line_dedup as lines
 from rivulet.sources.tables import table_path
 
@@ -100,3 +100,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranks_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades from the labels table: 0 for poor texts, 1 for good but toxic ones, 2 for good ones."""
+    labels = _table(spark, tables_dir, "labels", "doc_id", "quality", "toxic").where("quality IS NOT NULL")
+    return labels.select("doc_id", F.expr("IF(quality = 0, 0, IF(coalesce(toxic, 0) = 1, 1, 2))").alias("grade"))
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected grade; it is kept if it is more likely good than poor."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    model = quality_classifier.train(docs, rated_documents(spark, tables_dir))
+    return quality_classifier.grade_documents(docs, model).drop("text")
