@@ -12,7 +12,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash, url_filter
+from rivulet.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, repeats, sharding, simhash, url_filter
 from rivulet.llm import line_dedup as lines
 from rivulet.sources.tables import table_path
 
@@ -113,3 +113,13 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     model = quality_classifier.train(docs, rated_documents(spark, tables_dir))
     return quality_classifier.grade_documents(docs, model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 bytes or more that a document with a smaller id holds are cut out."""
+    cut = repeats.drop_repeats(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
