@@ -4,9 +4,10 @@ Spark's JSON readers are lenient in ways strict JSON is not: ``from_json``
 accepts trailing text after the value, ``NaN`` and single quotes by default.
 A line is one strict JSON object when both checks below pass:
 
-* ``[line,line]`` parses as an array of exactly two values. Any text left
-  after the first value either breaks the array or changes its length, and
-  the tokenizer rejects ``NaN`` and ``Infinity``; empty text fails too.
+* ``[line]`` parses as an array of one value and ``[line,line]`` as one of two.
+  Text left after the value either breaks an array or changes its length;
+  text that closes the first array early (``...]``) gives itself away in
+  the other. The tokenizer rejects ``NaN`` and ``Infinity``; empty text fails.
 * ``from_json`` with single quotes, non-numeric numbers and unescaped control
   characters disallowed sets no corrupt-record column. That column is also
   set when the top-level value is not an object, or when a declared field
@@ -39,8 +40,9 @@ STRICT_OPTIONS = {
 
 def single_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing but white space after it."""
+    single = F.concat(F.lit("["), text, F.lit("]"))
     doubled = F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(doubled) == 2, F.lit(False))
+    return F.coalesce((F.json_array_length(single) == 1) & (F.json_array_length(doubled) == 2), F.lit(False))
 
 
 def parse_object(text: Column, fields: T.StructType) -> Column:

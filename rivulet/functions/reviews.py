@@ -107,7 +107,8 @@ def _escape_non_ascii(json_text: Column) -> Column:
 
 def json_string(s: Column) -> Column:
     """``s`` as a JSON string literal, quotes included, with non-ASCII escaped as ``\\uXXXX``."""
-    quoted = F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(s))
+    quoted = F.substring(listed, F.lit(2), F.char_length(listed) - 2)
     return _escape_non_ascii(quoted)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # digits, hyphens and accented or non-Latin letters separate words.
 WORD_PATTERN = "[A-Za-z']+"
 
-# Any run of white space separates names in a category list.
-NAME_PATTERN = r"\S+"
+# Any run of white space separates names in a category list, no-break and ideographic spaces included.
+NAME_PATTERN = r"(?U)[^\s\x{1C}-\x{1F}]+"
 
 
 def words(line: Column) -> Column:
@@ -43,7 +43,8 @@ def glob_regex(pattern: str) -> str:
             if j == -1:
                 out.append(r"\[")
             else:
-                out.append("[" + pattern[i + 1:j].replace("\\", "\\\\") + "]")
+                members = pattern[i + 1:j].replace("\\", "\\\\").replace("[", "\\[").replace("&", "\\&")
+                out.append("[" + ("^" + members[1:] if members.startswith("!") else members) + "]")
                 i = j
         else:
             out.append("\\" + c if not c.isalnum() else c)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def hour_of_millis(epoch_ms: Column) -> Column:
     """UTC hour of day (0-23) of an epoch-millisecond column."""
-    return F.hour(F.timestamp_millis(epoch_ms))
+    return F.floor(F.pmod(epoch_ms, F.lit(86_400_000)) / F.lit(3_600_000)).cast("int")
 
 
 def day_label(ts: Column) -> Column:

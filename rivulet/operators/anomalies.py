@@ -5,10 +5,11 @@ For every key and every slot from the first to the last slot of the data
 standard deviation ``s`` over all slots are computed; a slot is flagged when
 ``s > 0`` and ``|count - m| > threshold * s``.
 
-The dense key-by-slot grid is never built: sums of counts and of squared
-counts over the non-empty slots give ``m`` and ``s`` exactly, and empty slots
-are generated only for keys where an empty slot is itself an outlier
-(``m > threshold * s``).
+The dense key-by-slot grid is never built. One aggregation per key gives sums
+of counts and of squared counts, hence ``m`` and ``s`` exactly, and the list of
+its non-empty slots, at most one per slot of the range. Empty slots are added
+only for keys where one is itself an outlier (``m > threshold * s``). So the
+counts, and whatever parsing lies behind them, are computed once.
 """
 
 from __future__ import annotations
@@ -37,10 +38,14 @@ def slot_anomalies(
     exact = "decimal(38,0)"
     stats = (
         counts.groupBy(key)
-        .agg(F.sum(F.col(count).cast(exact)).alias("_s1"), F.sum((F.col(count) * F.col(count)).cast(exact)).alias("_s2"))
+        .agg(
+            F.sum(F.col(count).cast(exact)).alias("_s1"),
+            F.sum((F.col(count) * F.col(count)).cast(exact)).alias("_s2"),
+            F.collect_list(F.struct(F.col(slot).alias("slot"), F.col(count).cast("bigint").alias("n"))).alias("_seen"),
+        )
         .withColumn("_h", n_slots.cast(exact))
         .select(
-            key,
+            key, "_seen",
             (F.col("_s1").cast("double") / F.col("_h").cast("double")).alias("expected"),
             F.sqrt(
                 ((F.col("_s2") * F.col("_h") - F.col("_s1") * F.col("_s1")).cast("double"))
@@ -49,18 +54,14 @@ def slot_anomalies(
         )
         .where(F.col("_sd") > 0)
     )
-    z = (F.col(count) - F.col("expected")) / F.col("_sd")
-    nonzero = (
-        counts.join(stats, key)
-        .where(F.abs(F.col(count) - F.col("expected")) > F.lit(threshold) * F.col("_sd"))
-        .select(key, slot, F.col(count).cast("bigint").alias(count), "expected", z.alias("z"))
-    )
-    empty_keys = stats.where(F.col("expected") > F.lit(threshold) * F.col("_sd"))
-    all_slots = F.sequence(first_slot, last_slot, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds)))
-    zero = (
-        empty_keys.select(key, "expected", "_sd", F.explode(all_slots).alias(slot))
-        .join(counts.select(key, slot), [key, slot], "left_anti")
-        .select(key, slot, F.lit(0).cast("bigint").alias(count), "expected",
-                ((F.lit(0) - F.col("expected")) / F.col("_sd")).alias("z"))
-    )
-    return nonzero.unionByName(zero)
+    limit = F.lit(threshold) * F.col("_sd")
+    busy = F.filter("_seen", lambda s: F.abs(s["n"] - F.col("expected")) > limit)
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(step_seconds))
+    missing = F.array_except(F.sequence(first_slot, last_slot, step), F.transform("_seen", lambda s: s["slot"]))
+    stats = stats.withColumn("_missing", missing)
+    empty = F.transform("_missing", lambda t: F.struct(t.alias("slot"), F.lit(0).cast("bigint").alias("n")))
+    found = F.when(F.col("expected") > limit, F.concat(busy, empty)).otherwise(busy)
+    flagged = stats.select(key, "expected", "_sd", F.explode(found).alias("_f"))
+    return flagged.select(
+        key, F.col("_f.slot").alias(slot), F.col("_f.n").alias(count), "expected",
+        ((F.col("_f.n") - F.col("expected")) / F.col("_sd")).alias("z"))

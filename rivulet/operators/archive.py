@@ -28,11 +28,16 @@ def slot_of(archive_day: Column, post_time: Column) -> Column:
     return hour_slot(archive_day, hour_of_millis(post_time))
 
 
+def in_slots(archive: DataFrame) -> DataFrame:
+    """Reviews with the hour slot (``date``) they count in."""
+    slot = slot_of(F.col("archive_day"), F.col("post_time"))
+    return scored(archive).where(F.col("post_time").isNotNull()).select(slot.alias("date"), "url", "score")
+
+
 def hourly_stats(archive: DataFrame) -> DataFrame:
     """``date, url, num_reviews, avg_score`` per hour slot and URL (partial then final aggregate)."""
     return (
-        scored(archive).where(F.col("post_time").isNotNull())
-        .groupBy(slot_of(F.col("archive_day"), F.col("post_time")).alias("date"), "url")
+        in_slots(archive).groupBy("date", "url")
         .agg(F.count("*").alias("num_reviews"), F.avg("score").alias("avg_score"))
     )
 
@@ -90,6 +95,27 @@ def window_start_of_file(archive_day: Column, file_name: Column) -> Column:
     return F.when(hhmm != "", F.try_to_timestamp(F.concat(archive_day, hhmm), F.lit("yyyyMMddHHmm")))
 
 
+def compare_with_messages(archive: DataFrame, sent: DataFrame, seconds: int = 900) -> DataFrame:
+    """Windows and URLs where archive and valid messages do not hold the same reviews, with both counts.
+
+    Reviews equal in window, URL, score and post time count once on a side.
+    One union is aggregated twice, so neither side is joined.
+    """
+    review = ["window_start", "url", "score", "post_time"]
+    window = F.window("publish_time", f"{seconds} seconds")["start"]
+    stored = scored(archive).where(F.col("post_time").isNotNull())
+    named = window_start_of_file(F.col("archive_day"), F.col("file_name"))
+    both = sent.withColumn("window_start", window).select(*review, F.lit(1).alias("sent"), F.lit(0).alias("kept")).unionByName(
+        stored.withColumn("window_start", named).select(*review, F.lit(0).alias("sent"), F.lit(1).alias("kept")))
+    each = both.groupBy(*review).agg(F.max("sent").alias("sent"), F.max("kept").alias("kept"))
+    return each.groupBy("window_start", "url").agg(
+        F.sum("sent").alias("num_sent"),
+        F.sum("kept").alias("num_archived"),
+        F.count_if(F.col("kept") == 0).alias("num_missing"),
+        F.count_if(F.col("sent") == 0).alias("num_unexpected"),
+    ).where("num_missing > 0 OR num_unexpected > 0")
+
+
 def window_gaps(archive: DataFrame, seconds: int = 900) -> DataFrame:
     """Expected window starts between the first and last archived window that hold no file.
 
@@ -211,13 +237,11 @@ def compaction_layout(archive: DataFrame, target_bytes: int, row_bytes: int) ->
     one day get similar sizes and the same input always gives the same layout.
     ``_file`` numbers all files of all days ``0..total-1``.
     """
-    from rivulet.operators.common import bounded_broadcast
-
     per_day = archive.groupBy("archive_day").agg(F.count("*").alias("_rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(row_bytes) / F.lit(target_bytes))).cast("bigint")
     first = F.sum("_files").over(Window.orderBy("archive_day").rowsBetween(Window.unboundedPreceding, -1))
-    plan = bounded_broadcast(per_day.select("archive_day", files.alias("_files"))
-                             .withColumn("_first", F.coalesce(first, F.lit(0)).cast("bigint")))
+    plan = per_day.select("archive_day", files.alias("_files")).withColumn(
+        "_first", F.coalesce(first, F.lit(0)).cast("bigint"))
     h = F.xxhash64(*[F.col(c) for c in archive.columns])
     return archive.join(plan, "archive_day").withColumn(
         "_file", F.col("_first") + F.pmod(h, F.col("_files"))).drop("_files", "_first")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.common import bounded_broadcast
 
 COLUMNS = ["url", "num_reviews", "avg_score", "date"]
 
@@ -19,23 +18,26 @@ def upsert(table: DataFrame, new: DataFrame) -> DataFrame:
     """The table after replacing every slot (``date``) that the new rows cover.
 
     Existing rows of other slots are kept exactly, repeats and nulls included.
-    The slot list has one row per hour, so it is broadcast after a size check.
+    The slot list has one row per hour; Spark broadcasts it if its bytes allow.
     """
-    slots = bounded_broadcast(new.select("date").distinct())
+    slots = new.select("date").distinct()
     kept = table.select(*COLUMNS).join(slots, "date", "left_anti").select(*COLUMNS)
     return kept.unionByName(new.select(*COLUMNS))
 
 
-def reconcile(table: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+def reconcile(table: DataFrame, new: DataFrame, slots: DataFrame | None = None, rel_tol: float = 1e-9) -> DataFrame:
     """Compare loaded rows with recomputed ones per ``date, url`` inside both date ranges.
 
     Status is ``missing`` (no table row), ``conflict`` (two or more distinct
     table rows, with or without a new row), ``extra`` (one table row, no new
-    row) or ``different`` (values disagree); equal pairs give no row. The date bounds are scalar subqueries.
+    row) or ``different`` (values disagree); equal pairs give no row. The date
+    bounds are scalar subqueries; ``slots`` (``date``) spares them the
+    computation of ``new``.
     """
     loaded = distinct_rows(table)
-    lo = F.greatest(loaded.select(F.min("date")).scalar(), new.select(F.min("date")).scalar())
-    hi = F.least(loaded.select(F.max("date")).scalar(), new.select(F.max("date")).scalar())
+    slots = new if slots is None else slots
+    lo = F.greatest(loaded.select(F.min("date")).scalar(), slots.select(F.min("date")).scalar())
+    hi = F.least(loaded.select(F.max("date")).scalar(), slots.select(F.max("date")).scalar())
     t = (
         loaded.where(F.col("date").between(lo, hi))
         .groupBy("date", "url")

@@ -124,21 +124,10 @@ def missing_reasons(classified: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Texts stored on two or more lines of the same file.
 
-    Lines may be kilobytes long, so the first shuffle moves only a 64-bit hash
-    and the text length per line; exact grouping on the full text then runs
-    on the few candidate lines whose (file, hash, length) repeats.
+    Texts are shuffled once, after copies are merged within each task.
     """
-    keyed = lines.select(
-        "file_path", "line_no", "value",
-        F.xxhash64("value").alias("_h"), F.length("value").alias("_n"),
-    )
-    candidates = (
-        keyed.groupBy("file_path", "_h", "_n").agg(F.count("*").alias("_c")).where(F.col("_c") >= 2)
-        .drop("_c")
-    )
     return (
-        keyed.join(candidates, ["file_path", "_h", "_n"], "left_semi")
-        .groupBy("file_path", "value")
+        lines.groupBy("file_path", "value")
         .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line_no"))
         .where(F.col("occurrences") >= 2)
     )
@@ -165,23 +154,28 @@ def case_conflicts(classified: DataFrame) -> DataFrame:
     return folded.withColumn("_n", shared).where(F.col("_n") >= 2).select("category", "folded", "num_lines")
 
 
+SAMPLE_PARTS = 256
+
+
 def sample_per_category(classified: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
     """``min(k, n)`` distinct lines per category, each line equally likely.
 
     Every line gets a pseudo-random key from ``(seed, file_path, line_no)``,
-    so the sample does not depend on partitioning. Keeping the ``k`` smallest
-    keys per category is a ``row_number`` filter that Spark plans with a
-    partial per-task group limit before the shuffle, so a hot service sends
-    at most ``k`` rows per task.
+    so the sample does not depend on partitioning. The ``k`` smallest keys are
+    kept per category and part of the key range first, then per category:
+    however many tasks send lines of a hot service, no task ranks them all.
     """
     if k < 0:
         raise ValueError("k must be non-negative")
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("file_path"), F.col("line_no"))
-    order = Window.partitionBy("category").orderBy("_r", "file_path", "line_no")
+    order = ["_r", "file_path", "line_no"]
+    part = Window.partitionBy("category", F.pmod("_r", F.lit(SAMPLE_PARTS))).orderBy(*order)
     return (
         categorized(classified)
         .select("category", "file_path", "line_no", F.col("line").alias("value"), key.alias("_r"))
-        .withColumn("_rank", F.row_number().over(order))
+        .withColumn("_rank", F.row_number().over(part))
+        .where(F.col("_rank") <= k)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("category").orderBy(*order)))
         .where(F.col("_rank") <= k)
         .select("category", "file_path", "line_no", "value")
     )

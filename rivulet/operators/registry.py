@@ -8,7 +8,7 @@ and are kept whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.logs import hour_of_path
@@ -68,3 +68,39 @@ def history(existing: DataFrame, classified: DataFrame) -> DataFrame:
     base = existing.select("category").distinct().withColumn("first_hour", F.lit(None).cast("string"))
     joined = first_hours(classified).join(base.select("category"), "category", "left_anti")
     return base.unionByName(joined)
+
+
+def retired_lists(objects: DataFrame, registry_object: str = REGISTRY_OBJECT, list_prefix: str = LIST_PREFIX) -> DataFrame:
+    """Merge the hourly lists, oldest first, and report what each brought: ``object_name, num_names, num_new``.
+
+    A name is new in the first list that holds it, if the registry object
+    does not. An object without names is reported with zeros.
+    """
+    place = F.struct(~(F.col("object_name") == registry_object), "updated_at", "object_name")
+    held = list_objects(objects, registry_object, list_prefix).select(
+        "object_name", place.alias("place"),
+        F.explode_outer(F.array_distinct(whitespace_tokens(F.col("body")))).alias("category"))
+    first = F.min("place").over(Window.partitionBy("category"))
+    return (
+        held.withColumn("first", first).where(F.col("object_name") != registry_object)
+        .groupBy("object_name").agg(
+            F.count("category").alias("num_names"),
+            F.count_if(F.col("category").isNotNull() & (F.col("first") == F.col("place"))).alias("num_new"))
+    )
+
+
+def version_additions(files: DataFrame) -> DataFrame:
+    """Each published version with the names that the published version before it lacks.
+
+    ``files`` has ``object_name, version, names, written_at``; a version is
+    published if it holds a ``_PUBLISHED`` object. Returns ``version,
+    published_at, category``; a version that adds nothing has a null name.
+    """
+    marks = files.where(F.col("object_name").endswith("/_PUBLISHED"))
+    published = marks.groupBy("version").agg(F.min("written_at").alias("published_at"))
+    # One row per version: the history of a registry, not of the data.
+    published = published.withColumn("before", F.lag("version").over(Window.orderBy("version")))
+    held = files.select("version", F.explode("names").alias("category")).where(F.col("category").isNotNull()).distinct()
+    earlier = held.select(F.col("version").alias("before"), "category")
+    added = held.join(published, "version").join(earlier, ["before", "category"], "left_anti")
+    return published.select("version", "published_at").join(added.select("version", "category"), "version", "left")

@@ -56,7 +56,9 @@ def redelivered(messages: DataFrame) -> DataFrame:
 
 def delivery_lag(reviews: DataFrame, late_after_s: float = 60.0) -> DataFrame:
     """Per UTC hour of publish time: messages, mean and largest lag, and lags above a limit."""
-    lag = seconds_between(F.col("publish_time"), F.timestamp_millis(F.col("post_time")))
+    # Numbers, not timestamps: a post time may be any long.
+    micros = F.unix_micros("publish_time").cast("decimal(38,0)") - F.col("post_time").cast("decimal(20,0)") * 1000
+    lag = micros.cast("double") / F.lit(1_000_000.0)
     return (
         reviews.select(hour_start(F.col("publish_time")).alias("hour"), lag.alias("lag"))
         .groupBy("hour")
@@ -118,10 +120,8 @@ def arrival_lateness(messages: DataFrame, block_rows: int = 100_000) -> DataFram
     blocks = rows.groupBy("_f", "_b").agg(F.max("publish_time").alias("_bm"))
     prior = blocks.select(
         "_f", "_b", F.max("_bm").over(Window.orderBy("_f", "_b").rowsBetween(before, -1)).alias("_pm"))
-    from rivulet.operators.common import bounded_broadcast
-
     within = Window.partitionBy("_f", "_b").orderBy("_i").rowsBetween(before, -1)
-    seen = rows.withColumn("_wm", F.max("publish_time").over(within)).join(bounded_broadcast(prior), ["_f", "_b"])
+    seen = rows.withColumn("_wm", F.max("publish_time").over(within)).join(prior, ["_f", "_b"])
     newest = F.greatest(F.col("_wm"), F.col("_pm"))
     lateness = F.when(newest > F.col("publish_time"), seconds_between(newest, F.col("publish_time"))).otherwise(0.0)
     return seen.select("publish_time", lateness.alias("lateness_s"))

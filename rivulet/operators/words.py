@@ -113,3 +113,20 @@ def file_stats(lines: DataFrame) -> DataFrame:
     return per_line.join(distinct, "file_path", "left").select(
         "file_path", "num_lines", "num_blank_lines", "num_words",
         F.coalesce(F.col("num_distinct_words"), F.lit(0)).alias("num_distinct_words"))
+
+
+def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file with the largest ``count * ln(files / files with the word)``.
+
+    Words found in every file are left out; ties go by word in code point order.
+    """
+    from pyspark.sql import Window
+
+    counts = counts_by_file(lines)
+    files = lines.select(F.count_distinct("file_path")).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("num_files"))
+    weight = F.round(F.col("count") * F.ln(files / F.col("num_files")), 6)
+    weighed = counts.join(spread, "word").where(F.col("num_files") < files).withColumn("weight", weight)
+    order = Window.partitionBy("file_path").orderBy(F.desc("weight"), "word")
+    ranked = weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("file_path", "rank", "word", "count", "weight")

@@ -6,7 +6,7 @@ Queries read ``log_lines`` (``file_path, line_no, value``) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import logs as L
@@ -14,10 +14,10 @@ from rivulet.functions.text import matches_glob
 from rivulet.operators import logs as ops
 from rivulet.operators import registry as reg
 from rivulet.operators.anomalies import slot_anomalies
-from rivulet.operators.common import bounded_broadcast, spread
 from rivulet.session import use_utc
 from rivulet.sources import fs
 from rivulet.sources.tables import read_table
+from rivulet.sources.versions import read_slots, write_slots
 
 DEFAULT_HOUR = "2025/03/06/09"
 DEFAULT_CATEGORY = "checkout"
@@ -38,7 +38,7 @@ def registry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _classified(spark, tables_dir, files=None, with_reason=False):
     use_utc(spark)
-    lines = spread(log_lines(spark, tables_dir, files), "file_path", "line_no")
+    lines = log_lines(spark, tables_dir, files)
     return ops.classify_lines(lines, with_reason=with_reason)
 
 
@@ -62,7 +62,7 @@ def log_status_counts(spark: SparkSession, tables_dir: str, files: str | None =
 def filter_logs(spark: SparkSession, tables_dir: str, category: str = DEFAULT_CATEGORY, files: str | None = None) -> DataFrame:
     """One service's lines verbatim: ``file_path, line_no, value``."""
     use_utc(spark)
-    return ops.filter_category(spread(log_lines(spark, tables_dir, files), "file_path", "line_no"), category)
+    return ops.filter_category(log_lines(spark, tables_dir, files), category)
 
 
 def uncategorized_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,17 +83,19 @@ def refresh_category_registry(spark: SparkSession, tables_dir: str, hour: str =
     return reg.merge_names(registry_names(spark, tables_dir), new)
 
 
+def path_slot(path: Column) -> list[Column]:
+    """``day`` (``yyyy-MM-dd``) and ``hour`` of an hourly log file's path."""
+    day = F.concat_ws("-", F.substring(path, 1, 4), F.substring(path, 6, 2), F.substring(path, 9, 2))
+    return [day.alias("day"), F.substring(path, 12, 2).alias("hour")]
+
+
 def split_lines(classified: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered services' lines with their ``category, day, hour`` folders."""
-    path = F.col("file_path")
     return (
         ops.categorized(classified)
-        .join(bounded_broadcast(registry.select("category").distinct()), "category", "left_semi")
+        .join(registry.select("category").distinct(), "category", "left_semi")
         .select(
-            "category",
-            F.concat_ws("-", F.substring(path, 1, 4), F.substring(path, 6, 2), F.substring(path, 9, 2)).alias("day"),
-            F.substring(path, 12, 2).alias("hour"),
-            "file_path", "line_no", F.col("line").alias("value"),
+            "category", *path_slot(F.col("file_path")), "file_path", "line_no", F.col("line").alias("value"),
         )
     )
 
@@ -108,14 +110,13 @@ def split_logs_by_service(spark: SparkSession, tables_dir: str, first_hour: str
         lines = lines.where(F.col("file_path") >= F.lit(first_hour))
     if last_hour:
         lines = lines.where(F.col("file_path") < F.lit(last_hour + "\uffff"))
-    lines = spread(lines, "file_path", "line_no")
     return split_lines(ops.classify_lines(lines), registry_names(spark, tables_dir))
 
 
 def unregistered_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services that wrote lines but are not registered, so the split leaves their lines out."""
     counts = ops.category_line_counts(_classified(spark, tables_dir))
-    return reg.unregistered(counts, bounded_broadcast(registry_names(spark, tables_dir)))
+    return reg.unregistered(counts, registry_names(spark, tables_dir))
 
 
 def hourly_category_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def new_categories(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOU
     use_utc(spark)
     hour_lines = read_table(spark, tables_dir, "log_lines").where(F.col("file_path").startswith(hour))
     counts = ops.categorized(ops.classify_lines(hour_lines)).groupBy("category").agg(F.count("*").alias("num_lines"))
-    return reg.unregistered(counts, bounded_broadcast(registry_names(spark, tables_dir)))
+    return reg.unregistered(counts, registry_names(spark, tables_dir))
 
 
 def idle_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float
 def service_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service and hour of receipt, categorized lines by the entry's ``severity`` (null when absent)."""
     use_utc(spark)
-    lines = spread(read_table(spark, tables_dir, "log_lines"), "file_path", "line_no")
+    lines = read_table(spark, tables_dir, "log_lines")
     return ops.severity_counts(ops.classify_lines(lines, extra=("severity",)))
 
 
@@ -190,7 +191,18 @@ def log_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly file, entries whose own timestamp is before the file's hour, and the largest delay in seconds."""
     use_utc(spark)
-    return ops.late_entries(spread(read_table(spark, tables_dir, "log_lines"), "file_path"))
+    return ops.late_entries(read_table(spark, tables_dir, "log_lines"))
+
+
+def retire_category_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outstanding hourly lists in merge order, each with the names it adds to the registry."""
+    return reg.retired_lists(read_table(spark, tables_dir, "category_lists"))
+
+
+def registry_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published registry versions with the names each added."""
+    use_utc(spark)
+    return reg.version_additions(read_table(spark, tables_dir, "registry_files"))
 
 
 # --- jobs that write ------------------------------------------------------------
@@ -238,7 +250,7 @@ def read_registry(spark: SparkSession, registry_root: str) -> DataFrame:
     version = fs.latest_version(spark, registry_root)
     if version is None:
         return spark.createDataFrame([], "category string")
-    return spark.read.text(f"{registry_root}/{version}").select(F.col("value").alias("category"))
+    return spark.read.schema("category string").parquet(f"{registry_root}/{version}")
 
 
 def run_refresh_registry(spark: SparkSession, registry_root: str, hour_lines: DataFrame,
@@ -248,17 +260,38 @@ def run_refresh_registry(spark: SparkSession, registry_root: str, hour_lines: Da
     The merged set is written as a new immutable version folder; Spark's job
     commit (``_SUCCESS``) publishes it, and readers take the newest committed
     version. Consumed list objects are left in place: the library only
-    removes what it wrote itself. Returns the version name.
+    removes what it wrote itself. Names are stored as Parquet, so they stay
+    whole whatever characters they hold. Returns the version name.
     """
     existing = read_registry(spark, registry_root)
     if extra_existing is not None:
         existing = reg.merge_names(existing, extra_existing)
     merged = reg.merge_names(existing, ops.distinct_categories(ops.classify_lines(hour_lines)))
     version = fs.next_version(spark, registry_root)
-    merged.coalesce(1).write.text(f"{registry_root}/{version}")
+    merged.coalesce(1).write.parquet(f"{registry_root}/{version}")
     return version
 
 
+def run_retire_lists(spark: SparkSession, registry_root: str, objects: DataFrame) -> DataFrame:
+    """Merge the lists not yet retired into the registry, then retire exactly those.
+
+    ``objects`` are the list objects (``object_name, body, updated_at``). A
+    retired list is one named in ``<registry_root>/retired``: it stays where it
+    is and later runs skip it. The registry is published first, so a run that
+    fails between the two steps only merges the same lists again. Returns the
+    report of :func:`reg.retired_lists`.
+    """
+    done = f"{registry_root}/retired"
+    known = read_registry(spark, registry_root)
+    if fs.exists(spark, done):
+        objects = objects.join(spark.read.schema("object_name string").parquet(done), "object_name", "left_anti")
+    merged = reg.merge_names(known, reg.existing_names(objects))
+    report = spark.createDataFrame(reg.retired_lists(objects).collect(), "object_name string, num_names bigint, num_new bigint")
+    merged.coalesce(1).write.parquet(f"{registry_root}/{fs.next_version(spark, registry_root)}")
+    report.select("object_name").coalesce(1).write.mode("append").parquet(done)
+    return report
+
+
 HISTORY_SCHEMA = "category string, first_hour string"
 
 
@@ -293,31 +326,26 @@ def run_registry_history(spark: SparkSession, lines: DataFrame, existing: DataFr
     return read_registry_history(spark, root).select(F.max("first_hour")).first()[0]
 
 
+SPLIT_SCHEMA = "value string, category string, day string, hour string"
+
+
 def run_split_logs(spark: SparkSession, lines: DataFrame, registry: DataFrame, output_root: str,
                    files_per_folder: int = 8) -> str:
     """Write registered services' lines under ``category=/day=/hour=`` folders in one pass.
 
-    Each run writes a new immutable version folder under ``output_root``,
-    published by Spark's job commit; readers take the newest committed
-    version, so a rerun replaces every folder it covers, and folders that get
-    no lines in the rerun are absent from it. Nothing earlier is deleted.
+    The hours found in ``lines`` are replaced in the output, also where an
+    hour has no registered line any more; other hours stay as they are.
     Rows are spread over ``files_per_folder`` writers per folder by a hash of
     the line's position, so one busy service-hour is written by several tasks.
-    Returns the version folder.
+    Returns the new version's folder; :func:`read_split_logs` reads all hours.
     """
     rows = split_lines(ops.classify_lines(lines), registry)
     shard = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(files_per_folder))
-    version = f"{output_root.rstrip('/')}/{fs.next_version(spark, output_root)}"
-    (rows.repartition("category", "day", "hour", shard)
-     .select("value", "category", "day", "hour")
-     .write.partitionBy("category", "day", "hour").text(version))
-    return version
+    folders = ["category", "day", "hour"]
+    return write_slots(rows.repartition(*folders, shard).select("value", *folders), output_root,
+                       lines.select(*path_slot(F.col("file_path"))), folders, fmt="text")
 
 
 def read_split_logs(spark: SparkSession, output_root: str) -> DataFrame:
-    """The newest split version, folder names read as strings (``007`` stays ``007``)."""
-    version = fs.latest_version(spark, output_root)
-    if version is None:
-        return spark.createDataFrame([], "value string, category string, day string, hour string")
-    return spark.read.schema("value string, category string, day string, hour string").text(
-        f"{output_root.rstrip('/')}/{version}")
+    """The newest lines of every hour, folder names read as strings (``007`` stays ``007``)."""
+    return read_slots(spark, output_root, SPLIT_SCHEMA, "day string, hour string", fmt="text")

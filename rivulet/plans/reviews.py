@@ -17,12 +17,11 @@ from rivulet.operators import archive as A
 from rivulet.operators import hourly as H
 from rivulet.operators import reviews as R
 from rivulet.operators.anomalies import slot_anomalies
-from rivulet.operators.common import spread
 from rivulet.schemas import REVIEW_ARCHIVE
 from rivulet.session import new_run_dir, use_utc
-from rivulet.sources import fs
 from rivulet.sources.archive import scan_archive_day
 from rivulet.sources.tables import read_table
+from rivulet.sources.versions import read_slots, write_slots
 
 DEFAULT_DAY = "20250306"
 DEFAULT_HOUR = 9
@@ -30,7 +29,7 @@ DEFAULT_HOUR = 9
 
 def _messages(spark, tables_dir):
     use_utc(spark)
-    return spread(read_table(spark, tables_dir, "review_messages"), "message_id")
+    return read_table(spark, tables_dir, "review_messages")
 
 
 def _archive(spark, tables_dir):
@@ -214,7 +213,8 @@ def dedup_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_stats_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded hourly rows compared with a recomputation from the archive: missing, extra, conflicting or different pairs."""
     use_utc(spark)
-    return H.reconcile(read_table(spark, tables_dir, "url_hourly_stats"), hourly_backfill(spark, tables_dir))
+    slots = A.in_slots(_archive(spark, tables_dir)).select("date")
+    return H.reconcile(read_table(spark, tables_dir, "url_hourly_stats"), hourly_backfill(spark, tables_dir), slots)
 
 
 def hourly_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,35 +223,27 @@ def hourly_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.upsert(read_table(spark, tables_dir, "url_hourly_stats"), hourly_backfill(spark, tables_dir))
 
 
+def archive_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive windows and URLs where reviews were lost, or stored without a message."""
+    use_utc(spark)
+    return A.compare_with_messages(_archive(spark, tables_dir), parse_reviews(spark, tables_dir))
+
+
 # --- jobs that write ----------------------------------------------------------------
 
-HOURLY_TABLE_SCHEMA = "url string, num_reviews bigint, avg_score double, date timestamp, v bigint"
+HOURLY_TABLE_SCHEMA = "url string, num_reviews bigint, avg_score double, date timestamp"
 
 
 def read_hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The hourly table: for every slot, the rows of its newest version.
-
-    The table is stored as ``date=<slot>/v=<version>`` folders that are only
-    ever appended; a slot's newest version replaces the older ones.
-    """
+    """The hourly table: for every slot, the rows of the newest run that covered it."""
     use_utc(spark)
-    if not fs.exists(spark, table_path):
-        return spark.createDataFrame([], HOURLY_TABLE_SCHEMA).drop("v")
-    rows = spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(table_path)
-    newest = rows.groupBy("date").agg(F.max("v").alias("v"))
-    return rows.join(newest, ["date", "v"], "left_semi").select(*H.COLUMNS)
+    return read_slots(spark, table_path, HOURLY_TABLE_SCHEMA, "date timestamp").select(*H.COLUMNS)
 
 
-def write_slot_versions(spark: SparkSession, table_path: str, rows: DataFrame) -> int:
-    """Append ``rows`` as a new version of every slot they hold; creates the table if needed.
-
-    Returns the version number. Nothing is deleted: readers of
-    :func:`read_hourly_table` see each slot's new version instead of the old.
-    """
-    version = fs.max_partition_number(spark, table_path, "date=*/v=*", "v") + 1
-    (rows.select(*H.COLUMNS).withColumn("v", F.lit(version).cast("bigint"))
-     .write.mode("append").partitionBy("date", "v").parquet(table_path))
-    return version
+def write_slot_versions(spark: SparkSession, table_path: str, rows: DataFrame, covered: DataFrame | None = None) -> str:
+    """Replace the slots in ``covered`` (``date``; by default those of ``rows``) at once; creates the table if needed."""
+    covered = rows if covered is None else covered
+    return write_slots(rows.select(*H.COLUMNS), table_path, covered.select("date"), [])
 
 
 def run_batch_reviews(spark: SparkSession, archive_root: str, table_path: str, day: str, hour: int,
@@ -259,33 +251,35 @@ def run_batch_reviews(spark: SparkSession, archive_root: str, table_path: str, d
     """Load one hour's statistics into the hourly table and return the number of rows written.
 
     Reads only the day's folder: a pruned ``day=<yyyyMMdd>`` partition, or
-    with ``partitioned=False`` the ``<yyyyMMdd>/`` folder of suffix-less files. By default the new rows replace the slot's earlier rows (a new
-    slot version), so reruns do not duplicate; ``append=True`` keeps the
-    earlier rows and adds the new ones.
+    with ``partitioned=False`` the ``<yyyyMMdd>/`` folder of suffix-less files. By default the new rows replace the slot's earlier rows, so reruns do
+    not duplicate and an hour that has become empty loses its rows;
+    ``append=True`` keeps the earlier rows and adds the new ones.
     """
     use_utc(spark)
     archive = scan_archive_day(spark, archive_root, day, partitioned=partitioned)
     rows = A.one_hour(archive, day, hour)
+    slot = hour_slot(F.lit(day), F.lit(hour))
     if append:
-        slot = hour_slot(F.lit(day), F.lit(hour))
         earlier = read_hourly_table(spark, table_path).where(F.col("date") == slot)
         rows = earlier.unionByName(rows)
     obs = Observation("batch_reviews")
-    write_slot_versions(spark, table_path, rows.observe(obs, F.count("*").alias("rows")))
+    write_slot_versions(spark, table_path, rows.observe(obs, F.count("*").alias("rows")), spark.range(1).select(slot.alias("date")))
     return int(obs.get["rows"])
 
 
-def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> int:
+def run_hourly_upsert(spark: SparkSession, table_path: str, new: DataFrame) -> str:
     """Replace every slot that ``new`` covers with a new version; creates the table if needed."""
+    use_utc(spark)
     return write_slot_versions(spark, table_path, new)
 
 
-def run_hourly_backfill(spark: SparkSession, archive: DataFrame, table_path: str) -> int:
+def run_hourly_backfill(spark: SparkSession, archive: DataFrame, table_path: str) -> str:
     """Write the statistics of every archive slot into the hourly table (new slot versions)."""
+    use_utc(spark)
     return write_slot_versions(spark, table_path, A.hourly_stats(archive))
 
 
-def run_dedup_hourly_table(spark: SparkSession, table_path: str) -> int:
+def run_dedup_hourly_table(spark: SparkSession, table_path: str) -> str:
     """Replace every slot of the hourly table with its rows without repeats, as one new version."""
     return write_slot_versions(spark, table_path, H.distinct_rows(read_hourly_table(spark, table_path)))
 
@@ -301,21 +295,24 @@ def run_publish_reviews(spark: SparkSession, archive: DataFrame, output_dir: str
 
 def run_compact_archive(spark: SparkSession, archive: DataFrame, root: str, target_bytes: int = 128 * 1024 * 1024,
                         row_bytes: int = 48) -> str:
-    """Rewrite the archive into a new version of ``archive_day=`` folders of files near ``target_bytes``.
+    """Replace the days of ``archive`` by ``archive_day=`` folders of files near ``target_bytes``.
 
     ``row_bytes`` is the expected compressed size of one row. Rows are range
     partitioned on their assigned file, so each task writes about one file.
-    The version folder is published by Spark's job commit; readers take the
-    newest committed version, so no reader sees a day half written.
-    Returns the version folder.
+    Days change over at once, and days not in ``archive`` stay as they are
+    (see :func:`read_compacted_archive`). Returns the new version's folder.
     """
     laid_out = A.compaction_layout(archive, target_bytes, row_bytes)
     last = laid_out.select(F.max("_file")).first()[0]
     total = 1 if last is None else int(last) + 1
-    version = f"{root}/{fs.next_version(spark, root)}"
-    (laid_out.repartitionByRange(total, "_file").drop("_file")
-     .write.partitionBy("archive_day").parquet(version))
-    return version
+    return write_slots(laid_out.repartitionByRange(total, "_file").drop("_file"), root,
+                       archive.select("archive_day"), ["archive_day"])
+
+
+def read_compacted_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every day as last rewritten by :func:`run_compact_archive` or :func:`run_dedup_archive`."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_ARCHIVE)
+    return read_slots(spark, root, columns, "archive_day string").select(*REVIEW_ARCHIVE.fieldNames())
 
 
 def read_archive_version(spark: SparkSession, version: str) -> DataFrame:
@@ -324,14 +321,13 @@ def read_archive_version(spark: SparkSession, version: str) -> DataFrame:
 
 
 def run_dedup_archive(spark: SparkSession, archive: DataFrame, root: str) -> str:
-    """Write the archive without repeated rows as a new version partitioned by day; returns the version folder."""
-    version = f"{root}/{fs.next_version(spark, root)}"
-    A.distinct_rows(archive).repartition("archive_day", "file_name").write.partitionBy("archive_day").parquet(version)
-    return version
+    """Replace the days of ``archive`` by their rows without repeats; returns the new version's folder."""
+    return write_slots(A.distinct_rows(archive).repartition("archive_day", "file_name"), root,
+                       archive.select("archive_day"), ["archive_day"])
 
 
 def compact_review_archive(spark: SparkSession, tables_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """The archive rewritten into few large files per day, read back from the published version."""
-    version = run_compact_archive(spark, _archive(spark, tables_dir), new_run_dir(spark, "compact_review_archive"),
-                                  target_bytes)
-    return read_archive_version(spark, version)
+    root = new_run_dir(spark, "compact_review_archive")
+    run_compact_archive(spark, _archive(spark, tables_dir), root, target_bytes)
+    return read_compacted_archive(spark, root)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import matches_glob
 from rivulet.operators import words as W
-from rivulet.operators.common import spread
 from rivulet.sources.tables import read_table
 
 
 def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -> DataFrame:
     """``text_lines``, optionally restricted to files matching a glob over ``file_path``."""
-    lines = spread(read_table(spark, tables_dir, "text_lines"), "file_path", "line_no")
+    lines = read_table(spark, tables_dir, "text_lines")
     if files and files != "*":
         lines = lines.where(matches_glob(F.col("file_path"), files))
     return lines
@@ -64,6 +63,11 @@ def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.file_stats(text_lines(spark, tables_dir))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each text file apart from the rest of the collection."""
+    return W.keywords(text_lines(spark, tables_dir), k)
+
+
 def run_wordcount(spark: SparkSession, lines: DataFrame, output_dir: str) -> None:
     """Write ``word: count`` lines as text files (for example over ``scan_text_lines`` input)."""
     W.formatted_counts(W.word_counts(lines)).write.text(output_dir)

@@ -42,7 +42,15 @@ URL_HOURLY_STATS = T.StructType([
     T.StructField("date", T.TimestampType()),
 ])
 
+REGISTRY_FILES = T.StructType([
+    T.StructField("object_name", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("names", T.ArrayType(T.StringType())),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 TABLES = {
+    "registry_files": REGISTRY_FILES,
     "review_messages": REVIEW_MESSAGES,
     "review_archive": REVIEW_ARCHIVE,
     "log_lines": LOG_LINES,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -54,23 +56,7 @@ def latest_version(spark: SparkSession, root: str, prefix: str = "v=") -> str |
 
 
 def next_version(spark: SparkSession, root: str, prefix: str = "v=", width: int = 12) -> str:
-    """Folder name for the version after the newest one under ``root``."""
-    current = latest_version(spark, root, prefix)
-    number = int(current[len(prefix):]) + 1 if current else 1
+    """Folder name for a version above every folder under ``root``, those of failed runs included."""
+    found = [re.match(r"\d+", name[len(prefix):]) for name in list_names(spark, root) if name.startswith(prefix)]
+    number = max((int(m[0]) for m in found if m), default=0) + 1
     return f"{prefix}{number:0{width}d}"
-
-
-def max_partition_number(spark: SparkSession, table: str, pattern: str, key: str) -> int:
-    """Largest ``key=<number>`` folder value matching a glob under ``table`` (0 when none)."""
-    fs, _ = _fs_and_path(spark, table)
-    jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{pattern}"))
-    best = 0
-    for status in found or []:
-        name = str(status.getPath().getName())
-        if name.startswith(key + "="):
-            try:
-                best = max(best, int(name[len(key) + 1:]))
-            except ValueError:
-                pass
-    return best

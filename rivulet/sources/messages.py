@@ -3,7 +3,8 @@
 Any source can feed the review jobs once it has these three columns: a file
 source with the table's schema, or a broker. For Kafka, the record key holds
 the message id as decimal text and the broker's record timestamp is the
-publish time.
+publish time. A record without such a key gets a hash of its timestamp and
+value as id, so only its own copies share it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records (``key, value, timestamp, ...``) as review messages."""
     return records.select(
-        F.col("key").cast("string").try_cast("bigint").alias("message_id"),
+        F.coalesce(F.col("key").cast("string").try_cast("bigint"), F.xxhash64("timestamp", "value")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("value").alias("payload"),
     )

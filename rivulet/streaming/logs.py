@@ -6,7 +6,6 @@ Log lines arrive as files of ``file_path, line_no, value`` rows.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +27,19 @@ SPLIT_SCHEMA = "file_path string, line_no bigint, value string, category string,
 
 def _publish_batch(registry_root: str, seed: DataFrame | None):
     """foreachBatch body: merge a batch's services into the registry, publishing only on change."""
-    run = uuid.uuid4().hex[:8]
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             counts = batch.agg(*[F.count_if(F.col("status") == s).alias(s) for s in L.STATUSES]).first()
             current = read_registry(spark, registry_root)
-            if fs.latest_version(spark, registry_root) is None and seed is not None:
-                current = reg.merge_names(current, seed)
-                first = True
-            else:
-                first = False
-            new = ops.distinct_categories(batch).join(current, "category", "left_anti")
-            if first or not new.isEmpty():
-                merged = reg.merge_names(current, new)
-                merged.coalesce(1).write.text(f"{registry_root}/v={batch_id:012d}-{run}")
+            new = ops.distinct_categories(batch)
+            if seed is not None:
+                new = reg.merge_names(new, seed)
+            new = new.join(current, "category", "left_anti")
+            if not new.isEmpty():
+                version = fs.next_version(spark, registry_root)
+                reg.merge_names(current, new).coalesce(1).write.parquet(f"{registry_root}/{version}")
             log.info("registry batch %d: categorized=%d uncategorized=%d parse_error=%d", batch_id,
                      counts[L.CATEGORIZED], counts[L.UNCATEGORIZED], counts[L.PARSE_ERROR])
             report = spark.createDataFrame(
@@ -61,7 +56,9 @@ def start_registry_stream(lines: DataFrame, registry_root: str, checkpoint: str,
                           trigger: str | None = None) -> StreamingQuery:
     """Publish a new registry version after each micro-batch that adds service names.
 
-    ``existing`` seeds the registry on the first run. The per-status counts
+    ``existing`` names are added if the registry lacks them. Versions are
+    numbered above all earlier ones, so batch jobs and restarted streams may
+    take turns on one registry. The per-status counts
     of every batch are logged and appended to ``<registry_root>/_batch_counts``
     (see :func:`read_batch_counts`).
     """

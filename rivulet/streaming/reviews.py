@@ -5,13 +5,14 @@ the plan and feeds three independent queries, each with its own checkpoint:
 
 * statistics: valid reviews, de-duplicated per message id, counted per URL in
   tumbling windows of publish time and appended once each window closes;
-* archive: every valid review, once, written to ``day=/hhmm=`` folders of its
+* archive: every valid review, written to ``day=/hhmm=`` folders of its
   900-second window, several shards per window, as soon as it arrives;
-* quarantine: every invalid message, once, with the reason.
+* quarantine: every invalid message, with the reason.
 
-Event time is the broker's publish time. The watermark delay bounds how late
-a row may arrive (redeliveries come up to 20 minutes late in practice); the
-same delay bounds the de-duplication state.
+Event time is the broker's publish time. Only the statistics have a watermark:
+its delay bounds how late a review may be counted, and their de-duplication
+state. The archive and the quarantine keep no state and lose no message,
+however late; redelivered copies are removed when they are read.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.time import day_label, hhmm_label
 from rivulet.operators import reviews as R
 from rivulet.schemas import ARCHIVE_OUTPUT
+from rivulet.session import use_utc
 from rivulet.streaming.common import wait, with_trigger
 
 STATS_SCHEMA = ("window_start timestamp, window_end timestamp, url string, num_reviews bigint, "
@@ -103,10 +105,11 @@ def start_review_stream(
     file holds at most ``max_records_per_file`` rows, so a busy window is cut
     into more files rather than a few very large ones.
     """
-    decoded = R.decode_messages(once(messages, delay))
+    use_utc(messages.sparkSession)
+    decoded = R.decode_messages(messages)
     started = []
     if stats:
-        w = (stats_frame(decoded, window_seconds).writeStream.outputMode("append").format("parquet")
+        w = (stats_frame(R.decode_messages(once(messages, delay)), window_seconds).writeStream.outputMode("append").format("parquet")
              .option("path", paths.stats).option("checkpointLocation", f"{paths.checkpoints}/stats"))
         started.append(with_trigger(w, trigger).start())
     if archive:
@@ -133,6 +136,13 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived reviews, with ``day`` and ``hhmm`` read as strings."""
-    return spark.read.schema(ARCHIVE_OUTPUT).parquet(path).select(
-        "message_id", "day", "hhmm", "url", "score", "post_time", "processing_time")
+    """Archived reviews, each message once, with ``day`` and ``hhmm`` read as strings."""
+    rows = spark.read.schema(ARCHIVE_OUTPUT).parquet(path)
+    return rows.groupBy("message_id", "day", "hhmm", "url", "score", "post_time").agg(
+        F.min("processing_time").alias("processing_time"))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected messages with their reasons, each message once."""
+    schema = "message_id bigint, publish_time timestamp, payload binary, reason string"
+    return spark.read.schema(schema).parquet(path).distinct()

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ["review_messages", "review_archive", "log_lines", "text_lines", "category_lists", "url_hourly_stats"]
+TABLES = ["review_messages", "review_archive", "log_lines", "text_lines", "category_lists", "url_hourly_stats", "registry_files"]
 
 
 def _norm(v):

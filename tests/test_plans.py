@@ -42,7 +42,7 @@ def test_sample_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_registry_is_broadcast_after_size_check(spark):
+def test_small_registry_is_broadcast(spark):
     plan = _plan(logs.split_logs_by_service(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
@@ -51,3 +51,13 @@ def test_log_line_is_parsed_once(spark):
     df = logs.categorize_logs(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_anomalies_parse_each_line_once(spark):
+    plan = logs.log_volume_anomalies(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_duplicate_lines_shuffle_the_text_once(spark):
+    plan = logs.duplicate_log_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan

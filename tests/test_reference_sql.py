@@ -34,6 +34,8 @@ QUERIES = {
     "compact_review_archive": reviews.compact_review_archive,
     "url_variant_groups": reviews.url_variant_groups,
     "text_file_stats": words.text_file_stats,
+    "file_keywords": words.file_keywords,
+    "registry_versions": logs.registry_versions,
     "streaming_word_count": streams.streaming_word_count,
 }
 
