@@ -32,7 +32,8 @@ RULES = (
     Rule("word length", "word_chars", "n_words", low=2.5, high=12),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("stop words", "n_stop_words", "n_words", low=0.02),
-    Rule("repeated lines", "n_dup_lines", "n_lines", high=0.3),
+    # Half, since one repeated line is a third of a text of three.
+    Rule("repeated lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
 
