@@ -82,21 +82,22 @@ def close_links(marks: np.ndarray, starts: np.ndarray, radius: int) -> tuple[np.
         hits[task] = 0
         start = (1 << radius.bit_length()) - 1 - radius
         counters = [np.full(len(task), FULL if start >> i & 1 else 0, np.uint64) for i in range(radius.bit_length())]
-        over, mark = ~valid, marks[row]
+        # A fingerprint is no neighbour of its own.
+        itself = np.where(word == row // 64, np.uint64(1) << (row % 64).astype(np.uint64), np.uint64(0))
+        over, mark = ~valid | itself, marks[row]
         for b in range(64):
             carry = planes[b][word] ^ (np.uint64(0) - ((mark >> np.uint64(b)) & np.uint64(1)))
             for i, counter in enumerate(counters):
                 counters[i], carry = counter ^ carry, counter & carry
             over = over | carry
             if b % 8 == 7:
-                # A word whose only close entry is the fingerprint itself is of no more use.
-                alive = np.bitwise_count(~over) > (word == row // 64)
+                alive = over != FULL
                 if 2 * alive.sum() < len(alive):
                     task, row, word, mark, over = (x[alive] for x in (task, row, word, mark, over))
                     counters = [x[alive] for x in counters]
         hits[task] = ~over
 
-    near = np.add.reduceat(np.bitwise_count(hits).astype(np.int64), ends - spans) > 1
+    near = np.bitwise_or.reduceat(hits, ends - spans) != 0
     a, b = [], []
     for group in np.unique(np.searchsorted(starts, np.flatnonzero(near), "right") - 1):
         begin, end = starts[group], starts[group + 1]

@@ -106,6 +106,14 @@ def test_close_fingerprints_are_connected_also_in_split_buckets(spark, tile):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
 
 
+@pytest.mark.parametrize("before", [0, 40])
+def test_a_single_close_pair_is_linked_across_words_of_a_large_bucket(before):
+    marks = np.random.default_rng(8).integers(0, 1 << 64, before + 200, np.uint64)
+    marks[before + 170] = marks[before + 10] ^ np.uint64(1 << 3 | 1 << 20 | 1 << 37 | 1 << 60)
+    a, b = simhash.close_links(marks, np.array([0, before, before + 200][before == 0 :]), 4)
+    assert (a.tolist(), b.tolist()) == ([before + 10], [before + 170])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for apply in (drop_shared_lines, exact_copies, simhash.near_copies, simhash.drop_near_copies):
