@@ -16,7 +16,7 @@ from rivulet.sources.tables import table_path
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on the labelled ones grades as poor."""
+    """Drop the documents that a classifier fitted on the labelled ones grades as poor or toxic."""
     model = quality_classifier.train(docs, queries.rated_documents(spark, tables_dir))
     return quality_classifier.grade_documents(docs, model).where("kept").select(*docs.columns)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 BITS = 15
 WORDS, SHAPES, REPEATS = 1 << BITS, 1 << BITS, 1
 SIZE = WORDS + SHAPES + REPEATS
+VOCABULARY = 1 << 18
+PRESENT = 0.3
+LEAST_TEXTS = 5
 
 # A class for each byte: 0 white space, 1 lower case and bytes of other scripts, 2 upper case,
 # 3 digits, 4 full stop and comma, 5 to 7 further punctuation by code.
@@ -49,18 +52,54 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([i for i, _ in parts]), np.concatenate([v for _, v in parts])
 
 
+_LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def vocabulary(text: str) -> np.ndarray:
+    """Sorted hashes of the distinct words of a text, without case (A-Z) and ASCII punctuation."""
+    words = set(text.encode("utf-8", "surrogatepass").lower().translate(_LETTERS).split())
+    return np.unique(np.fromiter(map(crc32, words), np.int64, len(words)) & (VOCABULARY - 1))
+
+
 class GradeModel(NamedTuple):
-    """P(grade > k) = sigmoid(weights · features - thresholds[k]), with thresholds in rising order."""
+    """P(grade > k) = sigmoid(weights · features - thresholds[k]), with thresholds in rising order.
+
+    With three grades or more, the top one is told from the next by single words instead, which say
+    little about the other grades: P(top | top or next) = sigmoid(sum of top_words - top_threshold).
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
+    top_words: np.ndarray | None = None
+    top_threshold: float = 0.0
+
+    def tails(self, texts: Iterable[str]) -> np.ndarray:
+        """P(grade > k) for each text (rows) and k (columns)."""
+        found = []
+        for text in texts:
+            index, value = features(text)
+            tail = 1 / (1 + np.exp(self.thresholds - self.weights[index] @ value))
+            if self.top_words is not None:
+                tail[-1] = tail[-2] / (1 + np.exp(self.top_threshold - self.top_words[vocabulary(text)].sum()))
+            found.append(tail)
+        return np.array(found)
+
 
-    def tails(self, scores: np.ndarray) -> np.ndarray:
-        """P(grade > k) for each score (rows) and k (columns)."""
-        return 1 / (1 + np.exp(self.thresholds - scores[:, None]))
+def fit_top(words: list[np.ndarray], is_top: np.ndarray) -> tuple[np.ndarray, float]:
+    """``top_words, top_threshold`` of a model, from texts of the two highest grades.
+
+    Words of fewer than ``LEAST_TEXTS`` texts are left out: they would be learnt by heart.
+    """
+    common = np.bincount(np.concatenate(words), minlength=VOCABULARY) >= LEAST_TEXTS
+    words = [w[common[w]] for w in words]
+    texts = [(w, np.full(len(w), PRESENT)) for w in words]
+    model = fit_grades(texts, is_top.astype(np.int64), decay=1e-3, size=VOCABULARY)
+    return model.weights * PRESENT, float(model.thresholds[0])
 
 
-def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 200, decay: float = 1e-5) -> GradeModel:
+def fit_grades(
+    texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 200, decay: float = 1e-5, size: int = SIZE
+) -> GradeModel:
     """Maximum likelihood of a cumulative-link model by full-batch Adam; deterministic.
 
     Every grade has the same total weight, so a rare grade is learnt as well as a common one.
@@ -72,11 +111,11 @@ def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
     share = np.bincount(grades, minlength=top + 1)
     weight = (1 / share[grades]) / np.count_nonzero(share)
     # Free parameters: weights, the first threshold and the logarithms of the gaps between them.
-    x = np.zeros(SIZE + top)
+    x = np.zeros(size + top)
     m, v = np.zeros_like(x), np.zeros_like(x)
 
     def thresholds() -> np.ndarray:
-        return x[SIZE] + np.append(0, np.cumsum(np.exp(x[SIZE + 1 :]))) if top else np.empty(0)
+        return x[size] + np.append(0, np.cumsum(np.exp(x[size + 1 :]))) if top else np.empty(0)
 
     for step in range(1, steps + 1 if top else 1):
         cuts = np.concatenate([[-np.inf], thresholds(), [np.inf]])
@@ -86,13 +125,13 @@ def fit_grades(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
         chance = np.maximum(above - beyond, 1e-12)
         low, high = weight * above * (1 - above) / chance, weight * beyond * (1 - beyond) / chance
         slope = np.zeros_like(x)
-        slope[:SIZE] = np.bincount(index, value * (high - low)[row], SIZE) + decay * x[:SIZE]
+        slope[:size] = np.bincount(index, value * (high - low)[row], size) + decay * x[:size]
         cut = np.bincount(grades, low, top + 1)[1:] - np.bincount(grades, high, top + 1)[:-1]
-        slope[SIZE] = cut.sum()
-        slope[SIZE + 1 :] = np.cumsum(cut[::-1])[::-1][1:] * np.exp(x[SIZE + 1 :])
+        slope[size] = cut.sum()
+        slope[size + 1 :] = np.cumsum(cut[::-1])[::-1][1:] * np.exp(x[size + 1 :])
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         x -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    return GradeModel(x[:SIZE], thresholds())
+    return GradeModel(x[:size], thresholds())
 
 
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_rated: int = 6000) -> GradeModel:
@@ -111,32 +150,40 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             found = [features(t.as_py()) for t in batch.column("text")]
             packed = [(i.astype("<i4").tobytes(), v.astype("<f4").tobytes()) for i, v in found]
+            words = [vocabulary(t.as_py()).astype("<i4").tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("grade"), pa.array([i for i, _ in packed], pa.binary()), pa.array([v for _, v in packed], pa.binary())],
-                ["id", "grade", "index", "value"],
+                [batch.column("id"), batch.column("grade"), pa.array([i for i, _ in packed], pa.binary()), pa.array([v for _, v in packed], pa.binary()), pa.array(words, pa.binary())],
+                ["id", "grade", "index", "value", "words"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = sorted(rows.mapInArrow(extract, f"id {kind}, grade int, index binary, value binary").collect())
+    found = sorted(rows.mapInArrow(extract, f"id {kind}, grade int, index binary, value binary, words binary").collect())
     texts = [(np.frombuffer(r["index"], "<i4").astype(np.int64), np.frombuffer(r["value"], "<f4").astype(float)) for r in found]
-    return fit_grades(texts, np.array([r["grade"] for r in found], np.int64))
+    grades = np.array([r["grade"] for r in found], np.int64)
+    model, top = fit_grades(texts, grades), grades.max(initial=0)
+    if top < 2:
+        return model
+    words = [np.frombuffer(r["words"], "<i4").astype(np.int64) for r in found if r["grade"] >= top - 1]
+    return GradeModel(*model[:2], *fit_top(words, grades[grades >= top - 1] == top))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, text_col: str = "text", at_least: int = 1, chance: float = 0.5) -> DataFrame:
-    """Add ``expected_grade``, ``tail_probability`` and ``kept`` to every row of ``docs``.
+    """Add ``expected_grade``, ``tail_probability``, ``top_probability`` and ``kept`` to every row of ``docs``.
 
-    ``tail_probability`` is that of a grade of ``at_least``; a document is kept when it reaches
-    ``chance``. A null or empty text has no features and is judged by the thresholds alone. Columns
+    ``tail_probability`` is that of a grade of ``at_least``, ``top_probability`` that of the highest
+    grade; a document is kept when both reach ``chance``. A null or empty text has no features and is judged by the thresholds alone. Columns
     of the added names are replaced. One pass over the texts, without a shuffle.
     """
-    names = [c for c in docs.columns if c not in ("expected_grade", "tail_probability", "kept")]
+    names = [c for c in docs.columns if c not in ("expected_grade", "tail_probability", "top_probability", "kept")]
     rows = docs.select(F.struct(*names).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
-    weights, cuts = model.weights.astype(np.float32), model.thresholds
+    cuts = model.thresholds
+    model = model._replace(weights=model.weights.astype(np.float32))
+    if model.top_words is not None:
+        model = model._replace(top_words=model.top_words.astype(np.float32))
 
     @F.pandas_udf("array<double>")
     def tails(texts):
-        scores = np.array([float(weights[i] @ v) for i, v in map(features, texts)])
-        return type(texts)(list(GradeModel(weights, cuts).tails(scores)))
+        return type(texts)(list(model.tails(texts)))
 
     if not len(cuts):
         found = F.array().cast("array<double>")
@@ -144,9 +191,11 @@ def grade_documents(docs: DataFrame, model: GradeModel, text_col: str = "text",
         found = tails("text")
     rows = rows.withColumn("tails", found)
     tail = F.coalesce(F.get("tails", F.lit(at_least - 1)), F.lit(1.0))
+    top = F.coalesce(F.get("tails", F.lit(len(cuts) - 1)), F.lit(1.0))
     return rows.select(
         *[F.col("row")[c].alias(c) for c in names],
         F.aggregate("tails", F.lit(0.0), lambda total, p: total + p).alias("expected_grade"),
         tail.alias("tail_probability"),
-        (tail >= chance).alias("kept"),
+        top.alias("top_probability"),
+        ((tail >= chance) & (top >= chance)).alias("kept"),
     )

@@ -109,7 +109,7 @@ def rated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's expected grade; it is kept if it is more likely good than poor."""
+    """Every document's expected grade; it is kept if it is more likely good and not toxic than anything else."""
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     model = quality_classifier.train(docs, rated_documents(spark, tables_dir))
     return quality_classifier.grade_documents(docs, model).drop("text")

@@ -24,12 +24,25 @@ def test_grades_of_held_out_documents(spark, tables):
     model = classifier.train(docs, rated.where(~held))
     assert np.all(np.diff(model.thresholds) > 0)
     found = classifier.grade_documents(docs, model).join(rated.where(held), "doc_id").collect()
-    right = np.mean([r.kept == (r.grade > 0) for r in found])
+    right = np.mean([(r.tail_probability >= 0.5) == (r.grade > 0) for r in found])
     assert len(found) > 50 and right >= 0.95
     mean = {g: np.mean([r.expected_grade for r in found if r.grade == g]) for g in (0, 2)}
     assert mean[0] + 1 < mean[2]
 
 
+def test_toxic_documents_are_rejected_and_clean_ones_kept(spark, tables):
+    larger = os.path.join(os.path.dirname(tables), "sf0.1")
+    rated = queries.rated_documents(spark, larger)
+    docs = spark.read.parquet(f"{larger}/documents.parquet").join(rated.select("doc_id"), "doc_id")
+    held = F.xxhash64(F.lit(5), "doc_id") % 4 == 0
+    model = classifier.train(docs, rated.where(~held))
+    found = classifier.grade_documents(docs, model).join(rated.where(held), "doc_id").collect()
+    kept = {g: np.mean([r.kept for r in found if r.grade == g]) for g in (0, 1, 2)}
+    mean = {g: np.mean([r.expected_grade for r in found if r.grade == g]) for g in (0, 1, 2)}
+    assert kept[0] <= 0.05 and kept[1] <= 0.4 and kept[2] >= 0.97
+    assert mean[0] < mean[1] < mean[2]
+
+
 def test_odd_rows_and_missing_grades(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumnRenamed("name", "kept")
     rated = spark.createDataFrame([(0, 1), (33, 0), (None, 0), (2, None), (999, 1)], "doc_id long, grade int")
