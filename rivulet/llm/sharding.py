@@ -42,8 +42,8 @@ def assign_shards(
 
     Rows are ordered by a hash of the text. A sample drawn with probability in proportion to size
     (about ``shards * ranges_per_shard * SAMPLES_PER_RANGE`` keys, whatever the input) gives range
-    boundaries at its quantiles; a range that still comes out overfull, because one text has many
-    copies, is subdivided by a hash of the id. The exact bytes of each range then fix which shards
+    boundaries at its quantiles. A text whose copies hold more than such a range and the slack gets a
+    range of its own, which is subdivided by a hash of the id; no other range is. The exact bytes of each range then fix which shards
     it feeds. After the first scan only ids, sizes and hashes are read and shuffled.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -60,11 +60,14 @@ def assign_shards(
     chance = F.col("size") * (n_ranges * SAMPLES_PER_RANGE / total)
     sample = rows.where(F.shiftrightunsigned("spread", 11) / float(1 << 53) < chance).select("key").collect()
     keys = sorted(r[0] for r in sample)
-    bounds = sorted({keys[i * len(keys) // n_ranges] for i in range(1, n_ranges)}) if keys else []
+    most = max(total / n_ranges, slack * total / shards)
+    frequent = {r[0] for r in rows.groupBy("key").agg(F.sum("size").alias("held")).where(F.col("held") > most).select("key").collect()}
+    bounds = {keys[i * len(keys) // n_ranges] for i in range(1, n_ranges)} if keys else set()
+    bounds = sorted(bounds | frequent | {k + 1 for k in frequent if k + 1 < 1 << 63})
     rows = rows.withColumn("range", _range_of(F.col("key"), bounds))
 
     held = dict(rows.groupBy("range").agg(F.sum("size")).collect())
-    parts = [max(1, round(held.get(r, 0) * n_ranges / total)) for r in range(len(bounds) + 1)]
+    parts = [1, *(max(1, round(held.get(r, 0) * n_ranges / total)) if k in frequent else 1 for r, k in enumerate(bounds, 1))]
     first = [0, *accumulate(parts)]
     part = F.pmod(F.col("spread"), F.get(F.lit(parts), F.col("range"))).cast("int")
     rows = rows.withColumn("cell", F.get(F.lit(first), F.col("range")) + part)

@@ -80,6 +80,17 @@ def test_shards_have_near_equal_bytes_and_keep_equal_texts_together(spark):
     assert assign_shards(odd).count() == odd.count() and assign_shards(odd.limit(0)).count() == 0
 
 
+def test_a_very_frequent_text_does_not_part_the_copies_of_others(spark):
+    texts = [f"{i % 1500} " + "w" * 100 for i in range(4500)] + ["f" * 100] * 2500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    homes, size = defaultdict(set), Counter()
+    for r in assign_shards(docs, shards=8).collect():
+        homes[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert [t[0] for t, h in homes.items() if len(h) > 1] == ["f"]
+    assert max(size.values()) - min(size.values()) <= 0.04 * sum(size.values()) / 8
+
+
 def test_targets_stop_at_three_times_the_size():
     targets = mixing.share_out({"a": 10, "b": 1000, None: 1000}, {"a": 5, "b": 2, None: 1})
     assert targets == {"a": 30, "b": pytest.approx(1980 * 2 / 3), None: pytest.approx(660)}
