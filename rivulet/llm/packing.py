@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Stands for one token of its own, which follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "start long, length int, ids binary, doc_tokens long, sequence_id long, offset int"
 
 
 @lru_cache(maxsize=1)
 def load_tokenizer(ranks_file: str):
-    """The tokenizer of a rank file (one base64 token and its id per line), without special tokens."""
+    """The tokenizer of a rank file (one base64 token and its id per line) and ``END_OF_TEXT``."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def pack_documents(
     rows = rows.repartition("place").sortWithinPartitions("place").select("id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(ranks_file).encode_ordinary
+        encode = partial(load_tokenizer(ranks_file).encode, allowed_special="all")
         sequence = TaskContext.get().partitionId() << 33
         ids, tokens, held = [], [], 0
 

@@ -124,7 +124,6 @@ def test_packing_is_an_exact_round_trip_with_little_padding(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = odd_documents() + [(500, "a <|endoftext|> b\r\n\n  c’s 1234", None, None, None, None)]
     expected = Counter((i, tuple(plain.encode(t or "", add_special_tokens=False).ids) + (1,)) for i, t, *_ in rows)
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
