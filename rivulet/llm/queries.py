@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import exact_dedup, mixing, packing, quality_classifier, quality_rules, repeats, sharding, simhash, url_filter
+from rivulet.llm import exact_dedup, importance, mixing, packing, personal_data, quality_classifier, quality_rules, repeats, sharding
+from rivulet.llm import simhash, url_filter
 from rivulet.llm import line_dedup as lines
 from rivulet.sources.tables import table_path
 
@@ -123,3 +124,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+# Kinds with patterns of their own; the others are found by the words before them.
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every text holds email and IP addresses, card and phone numbers, logins and account keys."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*PATTERN_KINDS))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark texts."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    return importance.resample(docs, _table(spark, tables_dir, "benchmark", "text"))
