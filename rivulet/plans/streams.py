@@ -33,7 +33,7 @@ def review_archive_stream(spark: SparkSession, tables_dir: str, archive_seconds:
     use_utc(spark)
     paths = SR.ReviewStreamPaths.under(new_run_dir(spark, "review_archive_stream"))
     SR.run_review_stream(stream_table(spark, tables_dir, "review_messages"), paths,
-                         archive_seconds=archive_seconds, delay=delay, stats=False, quarantine=False)
+                         archive_seconds=archive_seconds, delay=delay, stats=False)
     return SR.read_archive(spark, paths.archive)
 
 

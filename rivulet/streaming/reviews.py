@@ -1,36 +1,45 @@
-"""The streaming review job: window statistics, the raw archive and a quarantine, from one stream.
+"""The streaming review job: every message is parsed once and feeds archive, quarantine and statistics.
 
-The message stream (``message_id, publish_time, payload``) is decoded once in
-the plan and feeds three independent queries, each with its own checkpoint:
+Two queries run on the message stream (``message_id, publish_time, payload``), each with its own
+checkpoint:
 
-* statistics: valid reviews, de-duplicated per message id, counted per URL in
-  tumbling windows of publish time and appended once each window closes;
-* archive: every valid review, written to ``day=/hhmm=`` folders of its
-  900-second window, several shards per window, as soon as it arrives;
-* quarantine: every invalid message, with the reason.
+* intake parses each message and writes it to one sink: valid reviews below ``outcome=archived``, in
+  ``day=/hhmm=`` folders of their 900-second window, several shards per window; the others below
+  ``outcome=rejected``, with the reason. A micro-batch appears in both at once or not at all.
+* statistics reads what intake has committed: reviews, each message id once, are counted per URL in
+  tumbling windows of publish time, and a window is appended once it closes.
 
-Event time is the broker's publish time. Only the statistics have a watermark:
-its delay bounds how late a review may be counted, and their de-duplication
-state. The archive and the quarantine keep no state and lose no message,
-however late; redelivered copies are removed when they are read.
+Event time is the broker's publish time. Only the statistics have a watermark: its delay bounds how
+late a review may be counted, and their de-duplication state. Archive and quarantine keep no state
+and lose no message, however late; redelivered copies are removed when they are read.
+
+A watermark moves with the messages, so the last windows of a stream that falls silent would stay
+open. Heartbeats close them: while intake is idle, all that was published has been read, and the time
+of the heartbeat counts as the newest publish time (see :class:`Heartbeats`).
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from rivulet.functions.time import day_label, hhmm_label
 from rivulet.operators import reviews as R
 from rivulet.schemas import ARCHIVE_OUTPUT
 from rivulet.session import use_utc
+from rivulet.sources import fs
 from rivulet.streaming.common import wait, with_trigger
 
 STATS_SCHEMA = ("window_start timestamp, window_end timestamp, url string, num_reviews bigint, "
                 "score double, first_date timestamp, last_date timestamp")
+INTAKE_SCHEMA = ("message_id bigint, publish_time timestamp, url string, score double, post_time bigint, "
+                 "processing_time bigint, payload binary, reason string, outcome string, day string, hhmm string")
+HEARTBEAT_SCHEMA = "publish_time timestamp"
 
 
 @dataclass
@@ -38,13 +47,21 @@ class ReviewStreamPaths:
     """Output and checkpoint folders of the streaming review job."""
 
     stats: str
-    archive: str
-    quarantine: str
+    messages: str
+    heartbeats: str
     checkpoints: str
 
     @classmethod
     def under(cls, root: str) -> "ReviewStreamPaths":
-        return cls(f"{root}/stats", f"{root}/archive", f"{root}/quarantine", f"{root}/_checkpoints")
+        return cls(f"{root}/stats", f"{root}/messages", f"{root}/heartbeats", f"{root}/_checkpoints")
+
+    @property
+    def archive(self) -> str:
+        return f"{self.messages}/outcome=archived"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.messages}/outcome=rejected"
 
 
 def job_clock_seconds():
@@ -52,38 +69,58 @@ def job_clock_seconds():
     return F.unix_seconds(F.current_timestamp())
 
 
-def once(messages: DataFrame, delay: str) -> DataFrame:
-    """Each message id once: redeliveries are copies with the same publish time.
+def intake_frame(messages: DataFrame, archive_seconds: int, shards: int) -> DataFrame:
+    """Parsed messages with the folder each belongs in, spread over shards.
 
-    De-duplicating the raw messages before decoding means copies are never
-    parsed, and the shuffle that de-duplication needs anyway spreads the
-    parsing over all tasks. The state is dropped once the watermark passes.
+    Only rejected messages keep their payload. They are few, so a day's share a folder.
     """
-    return messages.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
+    start = F.window(F.col("publish_time"), f"{archive_seconds} seconds").start
+    valid = F.col("reason").isNull()
+    rows = R.decode_messages(messages).select(
+        "message_id", "publish_time", "url", "score", "post_time", job_clock_seconds().alias("processing_time"),
+        F.when(~valid, F.col("payload")).alias("payload"), "reason",
+        F.when(valid, "archived").otherwise("rejected").alias("outcome"),
+        day_label(start).alias("day"), F.when(valid, hhmm_label(start)).otherwise("all").alias("hhmm"))
+    return rows.repartition("outcome", "day", "hhmm", F.pmod(F.xxhash64("message_id"), F.lit(shards)))
 
 
-def stats_frame(decoded: DataFrame, window_seconds: int) -> DataFrame:
-    """Window statistics of the valid reviews, with the job's clock as processing time."""
-    return R.window_stats(R.valid_reviews(decoded), F.col("publish_time"), window_seconds,
-                          processing_time=F.timestamp_seconds(job_clock_seconds()))
+def stats_frame(reviews: DataFrame, heartbeats: DataFrame, window_seconds: int, delay: str) -> DataFrame:
+    """Window statistics of archived reviews, each message id once; heartbeats only move the watermark."""
+    reviews = reviews.select("message_id", "publish_time", "url", "score", "processing_time")
+    rows = reviews.unionByName(heartbeats, allowMissingColumns=True).withWatermark("publish_time", delay)
+    rows = rows.dropDuplicates(["message_id", "publish_time"]).where("message_id IS NOT NULL")
+    return R.window_stats(rows, F.col("publish_time"), window_seconds, processing_time=F.timestamp_seconds("processing_time"))
 
 
-def archive_frame(decoded: DataFrame, archive_seconds: int, shards: int) -> DataFrame:
-    """Valid reviews with their 900-second window folder (``day``, ``hhmm``), spread over shards."""
-    reviews = R.valid_reviews(decoded)
-    start = F.window(F.col("publish_time"), f"{archive_seconds} seconds").start
-    rows = reviews.select(
-        "message_id", "url", "score", "post_time",
-        job_clock_seconds().alias("processing_time"),
-        day_label(start).alias("day"), hhmm_label(start).alias("hhmm"),
-    )
-    shard = F.pmod(F.xxhash64("message_id"), F.lit(shards))
-    return rows.repartition("day", "hhmm", shard)
+def add_heartbeat(spark: SparkSession, paths: ReviewStreamPaths, at: datetime) -> None:
+    """Record that every message published before ``at`` has been taken in."""
+    spark.createDataFrame([(at,)], HEARTBEAT_SCHEMA).coalesce(1).write.mode("append").parquet(paths.heartbeats)
+
+
+class Heartbeats(StreamingQueryListener):
+    """Adds a heartbeat whenever the intake query has been idle, at most once every ``interval`` seconds.
 
+    A job that works off a backlog is not idle, so no heartbeat runs ahead of messages still to be read.
+    """
+
+    def __init__(self, spark: SparkSession, paths: ReviewStreamPaths, intake: StreamingQuery, interval: float = 60.0):
+        self.spark, self.paths, self.intake, self.interval = spark, paths, intake.id, interval
+        self.last = time.monotonic()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        pass
 
-def quarantine_frame(decoded: DataFrame) -> DataFrame:
-    """Invalid messages with the reason they were rejected."""
-    return decoded.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "payload", "reason")
+    def onQueryIdle(self, event) -> None:
+        if str(event.id) == str(self.intake) and time.monotonic() - self.last >= self.interval:
+            self.last = time.monotonic()
+            add_heartbeat(self.spark, self.paths, datetime.fromisoformat(event.timestamp.replace("Z", "+00:00")))
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) == str(self.intake):
+            self.spark.streams.removeListener(self)
 
 
 def start_review_stream(
@@ -96,32 +133,34 @@ def start_review_stream(
     max_records_per_file: int = 5_000_000,
     trigger: str | None = None,
     stats: bool = True,
-    archive: bool = True,
-    quarantine: bool = True,
+    heartbeat_seconds: float = 60.0,
 ) -> list[StreamingQuery]:
-    """Start the statistics, archive and quarantine queries on a message stream.
+    """Start intake and statistics on a message stream.
 
-    Each 900-second window is written by ``shards`` tasks per micro-batch; a
-    file holds at most ``max_records_per_file`` rows, so a busy window is cut
-    into more files rather than a few very large ones.
+    Each 900-second window is written by ``shards`` tasks per micro-batch; a file holds at most
+    ``max_records_per_file`` rows, so a busy window is cut into more files rather than a few very
+    large ones. With an available-now trigger the statistics start when intake has read everything,
+    and there are no heartbeats.
     """
-    use_utc(messages.sparkSession)
-    decoded = R.decode_messages(messages)
-    started = []
+    spark = messages.sparkSession
+    use_utc(spark)
+    w = (intake_frame(messages, archive_seconds, shards).writeStream.outputMode("append")
+         .format("parquet").partitionBy("outcome", "day", "hhmm")
+         .option("maxRecordsPerFile", str(max_records_per_file))
+         .option("path", paths.messages).option("checkpointLocation", f"{paths.checkpoints}/intake"))
+    started = [with_trigger(w, trigger).start()]
+    if trigger in (None, "available_now"):
+        wait(*started)
+    elif stats:
+        spark.streams.addListener(Heartbeats(spark, paths, started[0], heartbeat_seconds))
     if stats:
-        w = (stats_frame(R.decode_messages(once(messages, delay)), window_seconds).writeStream.outputMode("append").format("parquet")
+        if not fs.exists(spark, paths.heartbeats):
+            add_heartbeat(spark, paths, datetime.fromtimestamp(0, timezone.utc))
+        archived = spark.readStream.schema(INTAKE_SCHEMA).parquet(paths.messages).where("outcome = 'archived'")
+        beats = spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(paths.heartbeats)
+        w = (stats_frame(archived, beats, window_seconds, delay).writeStream.outputMode("append").format("parquet")
              .option("path", paths.stats).option("checkpointLocation", f"{paths.checkpoints}/stats"))
         started.append(with_trigger(w, trigger).start())
-    if archive:
-        w = (archive_frame(decoded, archive_seconds, shards).writeStream.outputMode("append")
-             .format("parquet").partitionBy("day", "hhmm")
-             .option("maxRecordsPerFile", str(max_records_per_file))
-             .option("path", paths.archive).option("checkpointLocation", f"{paths.checkpoints}/archive"))
-        started.append(with_trigger(w, trigger).start())
-    if quarantine:
-        w = (quarantine_frame(decoded).writeStream.outputMode("append").format("parquet")
-             .option("path", paths.quarantine).option("checkpointLocation", f"{paths.checkpoints}/quarantine"))
-        started.append(with_trigger(w, trigger).start())
     return started
 
 

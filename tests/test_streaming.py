@@ -1,6 +1,7 @@
 """Streaming jobs: batch parity, late data, restarts and exactly-once output."""
 
 import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -20,9 +21,9 @@ from tests.conftest import data_dir
 T0 = datetime(2022, 11, 6, 19, 0, 0)
 
 
-def _write_message_files(spark, folder, batches):
+def _write_message_files(spark, folder, batches, first=0):
     """One Parquet file per batch of made-up messages (message_id, offset ms, url, score)."""
-    for i, batch in enumerate(batches):
+    for i, batch in enumerate(batches, first):
         rows = [(mid, T0 + timedelta(milliseconds=o), bytearray(
             ('{"url": "%s", "review": %s, "post_time": %d}' % (u, s, 1667761200000 + o)).encode()))
             for mid, o, u, s in batch]
@@ -36,10 +37,10 @@ def test_late_rows_are_dropped_and_open_window_withheld(spark, scratch):
     os.makedirs(f"{scratch}/in")
     offsets = [[0, 299999, 300000], [700000], [1000000], [1000], [2000000]]
     mid = iter(range(100))
-    _write_message_files(spark, scratch, [[(next(mid), o, "u", 2.0) for o in b] for b in offsets])
     paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
-    stream = stream_files(spark, f"{scratch}/in", "review_messages", max_files_per_trigger=1)
-    SR.run_review_stream(stream, paths, delay="0 seconds")
+    for i, batch in enumerate(offsets):
+        _write_message_files(spark, scratch, [[(next(mid), o, "u", 2.0) for o in batch]], i)
+        SR.run_review_stream(stream_files(spark, f"{scratch}/in", "review_messages"), paths, delay="0 seconds")
     got = sorted((r.window_start.strftime("%H:%M"), r.num_reviews) for r in SR.read_stats(spark, paths.stats).collect())
     assert got == [("19:00", 2), ("19:05", 1), ("19:10", 1), ("19:15", 1)]
     for r in SR.read_stats(spark, paths.stats).collect():
@@ -61,6 +62,71 @@ def test_redelivery_counts_once_and_restart_adds_nothing(spark, scratch):
     assert SR.read_stats(spark, paths.stats).count() == 1
 
 
+def _window_counts(spark, paths):
+    return sorted((r.window_start.strftime("%H:%M"), r.num_reviews) for r in SR.read_stats(spark, paths.stats).collect())
+
+
+def test_leftovers_of_a_failed_run_count_nowhere(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _write_message_files(spark, scratch, [[(1, 0, "u", 2.0), (2, 1000, "v", "x"), (3, 600000, "u", 1.0)]])
+    messages = stream_files(spark, f"{scratch}/in", "review_messages")
+    paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
+    SR.run_review_stream(messages, paths, delay="0 seconds", stats=False)
+    # What a run leaves that wrote its files and was lost before it could commit them.
+    for folder, _, names in os.walk(paths.messages):
+        for name in names:
+            if name.startswith("part-"):
+                os.link(f"{folder}/{name}", f"{folder}/part-99{name[5:]}")
+    SR.run_review_stream(messages, paths, delay="0 seconds")
+    assert sorted(r.message_id for r in SR.read_archive(spark, paths.archive).collect()) == [1, 3]
+    assert [(r.message_id, r.reason) for r in SR.read_quarantine(spark, paths.quarantine).collect()] == [(2, "bad_json")]
+    assert _window_counts(spark, paths) == [("19:00", 1)]
+
+
+def test_statistics_do_not_parse_again(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _write_message_files(spark, scratch, [[(1, 0, "u", 2.0)]])
+    started = SR.start_review_stream(stream_files(spark, f"{scratch}/in", "review_messages"), SR.ReviewStreamPaths.under(f"{scratch}/job"))
+    wait(*started)
+    plans = [q._jsq.explainInternal(True) for q in started]
+    assert ["from_json" in p for p in plans] == [True, False]
+
+
+def test_heartbeats_close_the_windows_of_a_silent_stream(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
+
+    def run():
+        SR.run_review_stream(stream_files(spark, f"{scratch}/in", "review_messages"), paths, delay="10 minutes")
+        return _window_counts(spark, paths)
+
+    _write_message_files(spark, scratch, [[(1, 0, "u", 2.0), (2, 300000, "u", 2.0)]])
+    assert run() == []
+    SR.add_heartbeat(spark, paths, T0 + timedelta(minutes=12))
+    assert run() == []
+    # Ten minutes late is still in time, with or without heartbeats.
+    _write_message_files(spark, scratch, [[(3, 299000, "u", 2.0)]], 1)
+    assert run() == []
+    SR.add_heartbeat(spark, paths, T0 + timedelta(minutes=20))
+    assert run() == [("19:00", 2), ("19:05", 1)]
+    assert run() == [("19:00", 2), ("19:05", 1)]
+
+
+def test_an_idle_job_beats_by_itself(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _write_message_files(spark, scratch, [[(1, 0, "u", 2.0)]])
+    paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
+    started = SR.start_review_stream(stream_files(spark, f"{scratch}/in", "review_messages"), paths, trigger="1 second", heartbeat_seconds=0)
+    try:
+        end = time.monotonic() + 90
+        while not _window_counts(spark, paths) and time.monotonic() < end:
+            time.sleep(1)
+        assert _window_counts(spark, paths) == [("19:00", 1)]
+    finally:
+        for query in started:
+            query.stop()
+
+
 def test_streaming_reviews_equal_batch_windows(spark):
     tables = data_dir("sf0.01")
     got = Counter((r.window_start, r.url, r.num_reviews, round(r.score, 9)) for r in S.streaming_reviews(spark, tables).collect())
@@ -185,7 +251,7 @@ def test_stream_archive_feeds_the_hourly_table(spark, scratch):
 
     tables = data_dir("sf0.01")
     paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
-    SR.run_review_stream(stream_table(spark, tables, "review_messages"), paths, stats=False, quarantine=False)
+    SR.run_review_stream(stream_table(spark, tables, "review_messages"), paths, stats=False)
     archived = SR.read_archive(spark, paths.archive).withColumnRenamed("day", "archive_day")
     for day, hour in (("20250306", 9), ("20250304", 0)):
         RP.run_batch_reviews(spark, paths.archive, f"{scratch}/hourly", day, hour)
@@ -200,7 +266,7 @@ def test_compacting_the_stream_archive_keeps_its_rows(spark, scratch):
     from rivulet.sources.tables import stream_table
 
     paths = SR.ReviewStreamPaths.under(f"{scratch}/job")
-    SR.run_review_stream(stream_table(spark, data_dir("sf0.001"), "review_messages"), paths, stats=False, quarantine=False)
+    SR.run_review_stream(stream_table(spark, data_dir("sf0.001"), "review_messages"), paths, stats=False)
     archive = scan_archive(spark, paths.archive)
     version = RP.run_compact_archive(spark, archive, f"{scratch}/compacted", target_bytes=1_000_000)
     back = RP.read_archive_version(spark, version)
