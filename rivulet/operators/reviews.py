@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import reviews as R
 from rivulet.functions.time import hour_start, seconds_between
+from rivulet.operators.order import newest_before, numbered
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -134,3 +135,28 @@ def lateness_by_hour(lateness: DataFrame) -> DataFrame:
         F.count_if(F.col("lateness_s") > 0).alias("num_out_of_order"),
         F.max("lateness_s").alias("max_lateness_s"),
     )
+
+
+def late_drops(deliveries: DataFrame, messages: DataFrame, batch_size: int, delays: list[int], window_seconds: int) -> DataFrame:
+    """Valid reviews that window statistics would lose as late, by window and watermark delay in seconds.
+
+    Replays a stream that takes ``batch_size`` deliveries at a time, in order of ``delivered_at`` and
+    ``delivery_id``. A batch's watermark is the newest publish time in the batches before it, minus the
+    delay. A review is lost if its window ended by the watermark of the batch that first
+    delivers it. Only windows with losses are returned: ``window_start, delay_s, num_messages,
+    num_dropped``. Deliveries of unknown messages fill batches and do nothing else.
+    """
+    known = once_per_message(decode_messages(messages).select(
+        "message_id", "publish_time", F.col("reason").isNull().alias("valid")))
+    taken = numbered(deliveries.select("message_id", "delivered_at", "delivery_id"), ["delivered_at", "delivery_id"])
+    taken = taken.select("message_id", F.floor(F.col("number") / batch_size).alias("batch")).join(known, "message_id", "left")
+    batches = newest_before(taken.groupBy("batch").agg(F.max("publish_time").alias("publish_time")), "batch", "publish_time")
+
+    first = taken.where("valid").groupBy("message_id", "publish_time").agg(F.min("batch").alias("batch"))
+    window = F.window("publish_time", f"{window_seconds} seconds")
+    first = first.select("batch", window.alias("window")).join(batches.select("batch", "newest"), "batch")
+    late = [F.count_if(F.col("window.end") <= F.col("newest") - F.make_dt_interval(secs=F.lit(d))) for d in delays]
+    losses = [F.struct(F.lit(d).cast("long").alias("delay_s"), n.alias("num_dropped")) for d, n in zip(delays, late)]
+    counted = first.groupBy("window").agg(F.count("*").alias("num_messages"), F.array(*losses).alias("losses"))
+    counted = counted.select(F.col("window.start").alias("window_start"), "num_messages", F.inline("losses"))
+    return counted.where("num_dropped > 0").select("window_start", "delay_s", "num_messages", "num_dropped")

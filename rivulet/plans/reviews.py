@@ -85,6 +85,16 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.lateness_by_hour(R.arrival_lateness(read_table(spark, tables_dir, "review_messages")))
 
 
+def late_review_drops(spark: SparkSession, tables_dir: str, batch_size: int = 100,
+                      delays: tuple[int, ...] = (0, 300, 1800, 7200), seconds: int = 300) -> DataFrame:
+    """Reviews that a stream fed by ``review_deliveries`` would lose as late, per window and watermark delay.
+
+    The smallest delay without a row loses nothing.
+    """
+    deliveries, messages = read_table(spark, tables_dir, "review_deliveries"), _messages(spark, tables_dir)
+    return R.late_drops(deliveries, messages, batch_size, list(delays), seconds)
+
+
 def window_url_stats(spark: SparkSession, tables_dir: str, seconds: int = 300) -> DataFrame:
     """Per-URL count and mean score in tumbling windows of publish time, over the whole message table.
 

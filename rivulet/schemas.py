@@ -12,6 +12,12 @@ REVIEW_MESSAGES = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+REVIEW_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("message_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
 REVIEW_ARCHIVE = T.StructType([
     T.StructField("archive_day", T.StringType()),
     T.StructField("file_name", T.StringType()),
@@ -52,6 +58,7 @@ REGISTRY_FILES = T.StructType([
 TABLES = {
     "registry_files": REGISTRY_FILES,
     "review_messages": REVIEW_MESSAGES,
+    "review_deliveries": REVIEW_DELIVERIES,
     "review_archive": REVIEW_ARCHIVE,
     "log_lines": LOG_LINES,
     "text_lines": TEXT_LINES,
