@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.json_strict import CORRUPT, parse_object, single_value
+from rivulet.functions.json_strict import CORRUPT, parse_object, single_object
 
 # The label that names the Kubernetes deployment which wrote a log entry.
 SERVICE_LABEL = "k8s-pod/app_kubernetes_io/instance"
@@ -86,7 +86,7 @@ def classification(line: Column, label_key: str = SERVICE_LABEL, with_reason: bo
     ``empty_service``) is only computed for uncategorized lines. ``extra``
     top-level members are returned as text for lines that parse.
     """
-    inputs = F.struct(single_value(line).alias("g"), parse_labels(line, label_key, extra).alias("p"))
+    inputs = F.struct(single_object(line).alias("g"), parse_labels(line, label_key, extra).alias("p"))
 
     def decide(s: Column) -> Column:
         status = _status(s["g"], s["p"], label_key)
@@ -114,7 +114,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 def entry_time(line: Column) -> Column:
     """``struct<ts>``: the entry's own ``timestamp`` member, when the line is one strict JSON object."""
-    inputs = F.struct(single_value(line).alias("g"),
+    inputs = F.struct(single_object(line).alias("g"),
                       parse_object(line, T.StructType([T.StructField("timestamp", T.StringType())])).alias("p"))
 
     def decide(s: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.json_strict import CORRUPT, parse_object, single_value
+from rivulet.functions.json_strict import is_object, parse_object, parse_single
 
 REVIEW_FIELDS = T.StructType([
     T.StructField("url", T.VariantType()),
@@ -34,10 +34,6 @@ REASONS = (NOT_UTF8, BAD_JSON, MISSING_FIELD, WRONG_TYPE)
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _absent(v: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v)
-
-
 def decode_payload(payload: Column) -> Column:
     """Payload bytes as text (invalid UTF-8 is detected separately by :func:`is_utf8`)."""
     return payload.cast("string")
@@ -48,48 +44,51 @@ def is_utf8(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text), F.lit(False))
 
 
-def parse_review_fields(text: Column) -> Column:
-    """Strict ``from_json`` of a payload into variant-typed ``url``, ``review`` and ``post_time``."""
-    return parse_object(text, REVIEW_FIELDS)
+def _kinds(p: Column) -> Column:
+    """The JSON kind of each field of a parsed payload; null for one that is absent."""
+    return F.struct(*(F.schema_of_variant(p[name]).alias(name) for name in REVIEW_FIELDS.fieldNames()))
 
 
-def _reason(utf8: Column, guard: Column, parsed: Column) -> Column:
-    url, review, post_time = parsed["url"], parsed["review"], parsed["post_time"]
-    json_ok = guard & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    review_kind = F.schema_of_variant(review)
-    wrong = (
-        (F.schema_of_variant(url) != "STRING")
-        | ~(review_kind.isin(*_INTEGER_KINDS) | review_kind.startswith("DECIMAL") | review_kind.isin("DOUBLE", "FLOAT"))
-        | ~F.schema_of_variant(post_time).isin(*_INTEGER_KINDS)
-    )
-    return (
-        F.when(~utf8, F.lit(NOT_UTF8))
-        .when(~json_ok, F.lit(BAD_JSON))
-        .when(_absent(url) | _absent(review) | _absent(post_time), F.lit(MISSING_FIELD))
-        .when(wrong, F.lit(WRONG_TYPE))
-    )
+def _right_kinds(kinds: Column) -> Column:
+    """True for a string, a number and an integer."""
+    number = kinds["review"].isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kinds["review"].startswith("DECIMAL")
+    return F.coalesce((kinds["url"] == "STRING") & number & kinds["post_time"].isin(*_INTEGER_KINDS), F.lit(False))
+
+
+def reject_reason(text: Column) -> Column:
+    """Why a payload is not a valid review; only for payloads known to be invalid."""
+    # Fields read as text tell absent ones from others, whatever they hold.
+    names = REVIEW_FIELDS.fieldNames()
+    parsed = parse_object(text, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+
+    def decide(p: Column) -> Column:
+        absent = p["url"].isNull() | p["review"].isNull() | p["post_time"].isNull()
+        return F.when(~is_object(text, p), F.lit(BAD_JSON)).when(absent, F.lit(MISSING_FIELD)).otherwise(F.lit(WRONG_TYPE))
+
+    return F.when(~is_utf8(text), F.lit(NOT_UTF8)).otherwise(F.transform(F.array(parsed), decide)[0])
 
 
 def decoded_review(payload: Column) -> Column:
     """``struct<reason, url, score, post_time>`` of a payload; the fields are null unless it is valid.
 
-    UTF-8 check, strictness guard and parse are evaluated once per payload and
-    bound to a lambda variable, so using several fields costs one parse.
+    A valid payload is parsed once, which also checks that it is strict JSON. The reason is worked out
+    only for the others.
     """
     text = decode_payload(payload)
-    inputs = F.struct(is_utf8(text).alias("u"), single_value(text).alias("g"), parse_review_fields(text).alias("p"))
 
-    def decide(s: Column) -> Column:
-        reason = _reason(s["u"], s["g"], s["p"])
-        ok = reason.isNull()
+    def decide(p: Column) -> Column:
+        return F.transform(F.array(F.struct(p.alias("p"), _kinds(p).alias("k"))), lambda s: F.struct(
+            (is_utf8(text) & _right_kinds(s["k"])).alias("ok"), s["p"].alias("p")))[0]
+
+    def fields(s: Column) -> Column:
         return F.struct(
-            reason.alias("reason"),
-            F.when(ok, F.variant_get(s["p"]["url"], "$", "string")).alias("url"),
-            F.when(ok, F.variant_get(s["p"]["review"], "$", "double")).alias("score"),
-            F.when(ok, F.variant_get(s["p"]["post_time"], "$", "bigint")).alias("post_time"),
+            F.when(~s["ok"], reject_reason(text)).alias("reason"),
+            F.when(s["ok"], F.variant_get(s["p"]["url"], "$", "string")).alias("url"),
+            F.when(s["ok"], F.variant_get(s["p"]["review"], "$", "double")).alias("score"),
+            F.when(s["ok"], F.variant_get(s["p"]["post_time"], "$", "bigint")).alias("post_time"),
         )
 
-    return F.transform(F.array(inputs), decide)[0]
+    return F.transform(F.transform(F.array(parse_single(text, REVIEW_FIELDS)), decide), fields)[0]
 
 
 # --- encoding -------------------------------------------------------------

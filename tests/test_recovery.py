@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_strict import single_value
+from rivulet.functions.json_strict import single_object
 from rivulet.functions.reviews import json_string
 from rivulet.functions.text import glob_regex, whitespace_tokens
 from rivulet.operators import archive as A
@@ -62,7 +62,7 @@ def test_late_messages_reach_archive_and_quarantine_once(spark, scratch):
 @pytest.mark.parametrize("tail,right", [("", True), (" \n", True), (",{}]", False), ("],[{}", False), (",1] junk", False), ("},{", False), ("]", False), (" x", False)])
 def test_nothing_may_follow_the_object(spark, tail, right):
     text = spark.createDataFrame([('{"a": 1}' + tail,)], "t string")
-    assert text.select(single_value(F.col("t"))).first()[0] is right
+    assert text.select(single_object(F.col("t"))).first()[0] is right
 
 
 def test_split_replaces_only_the_hours_it_covers(spark, scratch):
