@@ -70,3 +70,22 @@ def parse_object(text: Column, fields: T.StructType) -> Column:
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one strict JSON object whose declared fields have the right kind."""
     return single_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
+_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def is_integer(value: Column) -> Column:
+    """True for a variant that holds a JSON integer within 64 bits; null for an absent one."""
+    return F.schema_of_variant(value).isin(*_INTEGERS)
+
+
+def is_number(value: Column) -> Column:
+    """True for a variant that holds a JSON number; null for an absent one."""
+    kind = F.schema_of_variant(value)
+    return kind.isin(*_INTEGERS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
+
+def is_string(value: Column) -> Column:
+    """True for a variant that holds a JSON string; null for an absent one."""
+    return F.schema_of_variant(value) == "STRING"

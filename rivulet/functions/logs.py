@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.json_strict import CORRUPT, parse_object, single_object
+from rivulet.functions.json_strict import CORRUPT, is_number, is_string, parse_object, single_object
 
 # The label that names the Kubernetes deployment which wrote a log entry.
 SERVICE_LABEL = "k8s-pod/app_kubernetes_io/instance"
@@ -124,3 +124,51 @@ def entry_time(line: Column) -> Column:
                                F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))).alias("ts"))
 
     return F.transform(F.array(inputs), decide)[0]
+
+
+def payload_members(line: Column, *names: str) -> Column:
+    """Members of an entry's ``jsonPayload`` object as variants, so their JSON kind is known; null where there is none.
+
+    Where a member is repeated, the last one counts. An object that repeats a member fits no variant,
+    so its members are then read one by one.
+    """
+    whole = parse_object(line, T.StructType([T.StructField("jsonPayload", T.VariantType())]))
+    each = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    single = parse_object(line, T.StructType([T.StructField("jsonPayload", each)]))
+
+    def decide(p: Column) -> Column:
+        found = F.struct(*(F.variant_get(p["jsonPayload"], f"$.{name}", "variant").alias(name) for name in names))
+        return F.when(p[CORRUPT].isNull(), found).otherwise(single["jsonPayload"])
+
+    return F.transform(F.array(whole), decide)[0]
+
+
+def request(line: Column) -> Column:
+    """``struct<status, latency>`` of an entry that reports a request: both are JSON numbers; else null."""
+    def decide(p: Column) -> Column:
+        status, latency = p["status"], p["latencyMs"]
+        found = F.struct(F.variant_get(status, "$", "double").alias("status"), F.variant_get(latency, "$", "double").alias("latency"))
+        return F.when(is_number(status) & is_number(latency), found)
+
+    return F.transform(F.array(payload_members(line, "status", "latencyMs")), decide)[0]
+
+
+# Severities that report a fault.
+ERROR_SEVERITIES = ("ERROR", "CRITICAL", "ALERT", "EMERGENCY")
+
+
+def entry_message(line: Column) -> Column:
+    """``textPayload`` if it is a string, else the ``message`` of ``jsonPayload`` if that is one, else null."""
+    text = parse_object(line, T.StructType([T.StructField("textPayload", T.VariantType())]))
+
+    def string(value: Column) -> Column:
+        return F.when(is_string(value), F.variant_get(value, "$", "string"))
+
+    message = F.transform(F.array(payload_members(line, "message")), lambda p: string(p["message"]))[0]
+    return F.coalesce(F.transform(F.array(text), lambda p: string(p["textPayload"]))[0], message)
+
+
+def error_group(message: Column) -> Column:
+    """The first line of a message with ``#`` for every run of letters, digits, hyphens and underscores that holds a digit."""
+    first = F.substring_index(message, "\n", 1)
+    return F.regexp_replace(first, "(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+", "#")

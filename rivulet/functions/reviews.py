@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.json_strict import is_object, parse_object, parse_single
+from rivulet.functions.json_strict import is_integer, is_number, is_object, is_string, parse_object, parse_single
 
 REVIEW_FIELDS = T.StructType([
     T.StructField("url", T.VariantType()),
@@ -31,7 +31,9 @@ MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
 REASONS = (NOT_UTF8, BAD_JSON, MISSING_FIELD, WRONG_TYPE)
 
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# The text of a JSON number and of a JSON integer, and nothing else.
+NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)\z"
 
 
 def decode_payload(payload: Column) -> Column:
@@ -44,17 +46,6 @@ def is_utf8(text: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(text), F.lit(False))
 
 
-def _kinds(p: Column) -> Column:
-    """The JSON kind of each field of a parsed payload; null for one that is absent."""
-    return F.struct(*(F.schema_of_variant(p[name]).alias(name) for name in REVIEW_FIELDS.fieldNames()))
-
-
-def _right_kinds(kinds: Column) -> Column:
-    """True for a string, a number and an integer."""
-    number = kinds["review"].isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kinds["review"].startswith("DECIMAL")
-    return F.coalesce((kinds["url"] == "STRING") & number & kinds["post_time"].isin(*_INTEGER_KINDS), F.lit(False))
-
-
 def reject_reason(text: Column) -> Column:
     """Why a payload is not a valid review; only for payloads known to be invalid."""
     # Fields read as text tell absent ones from others, whatever they hold.
@@ -77,8 +68,8 @@ def decoded_review(payload: Column) -> Column:
     text = decode_payload(payload)
 
     def decide(p: Column) -> Column:
-        return F.transform(F.array(F.struct(p.alias("p"), _kinds(p).alias("k"))), lambda s: F.struct(
-            (is_utf8(text) & _right_kinds(s["k"])).alias("ok"), s["p"].alias("p")))[0]
+        right = is_string(p["url"]) & is_number(p["review"]) & is_integer(p["post_time"])
+        return F.struct((is_utf8(text) & F.coalesce(right, F.lit(False))).alias("ok"), p.alias("p"))
 
     def fields(s: Column) -> Column:
         return F.struct(
@@ -91,6 +82,26 @@ def decoded_review(payload: Column) -> Column:
     return F.transform(F.transform(F.array(parse_single(text, REVIEW_FIELDS)), decide), fields)[0]
 
 
+def recovered_review(payload: Column) -> Column:
+    """``struct<url, score, post_time>`` of a payload whose numbers may be sent as text; null if it holds no review."""
+    text = decode_payload(payload)
+
+    def read(value: Column, right: Column, pattern: str, kind: str) -> Column:
+        written = F.when(is_string(value), F.variant_get(value, "$", "string"))
+        return F.when(right, F.variant_get(value, "$", kind)).when(written.rlike(pattern), written.try_cast(kind))
+
+    def fields(p: Column) -> Column:
+        found = F.struct(
+            F.when(is_string(p["url"]), F.variant_get(p["url"], "$", "string")).alias("url"),
+            read(p["review"], is_number(p["review"]), NUMBER_TEXT, "double").alias("score"),
+            read(p["post_time"], is_integer(p["post_time"]), INTEGER_TEXT, "bigint").alias("post_time"),
+        )
+        whole = found["url"].isNotNull() & found["score"].isNotNull() & found["post_time"].isNotNull()
+        return F.when(is_utf8(text) & whole, found)
+
+    return F.transform(F.array(parse_single(text, REVIEW_FIELDS)), fields)[0]
+
+
 # --- encoding -------------------------------------------------------------
 
 def _escape_non_ascii(json_text: Column) -> Column:

@@ -216,3 +216,37 @@ def file_inventory(classified: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
     )
+
+
+def service_health(classified: DataFrame) -> DataFrame:
+    """Per service and hour of receipt: requests, server errors, and the exact median and 95th percentile of latency.
+
+    Requests are counted by latency before they are ordered, so a busy service's requests are never
+    brought together: a percentile is the first latency whose running count reaches its share.
+    """
+    requests = categorized(classified).select(
+        "category", L.hour_of_path(F.col("file_path")).alias("hour"), F.inline(F.array(L.request(F.col("line")))))
+    requests = requests.where("latency IS NOT NULL")
+    counted = requests.groupBy("category", "hour", "latency").agg(
+        F.count("*").alias("held"), F.count_if(F.col("status").between(500, 599)).alias("errors"))
+    group = Window.partitionBy("category", "hour")
+    counted = counted.select(
+        "*", F.sum("held").over(group.orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)).alias("reached"),
+        F.sum("held").over(group).alias("total"))
+
+    def percentile(share: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("total") * share, F.col("latency"))).alias(f"p{share}_ms")
+
+    return counted.groupBy("category", "hour").agg(
+        F.sum("held").alias("num_requests"), F.sum("errors").alias("num_errors"), percentile(50), percentile(95))
+
+
+def error_groups(classified: DataFrame) -> DataFrame:
+    """Each service's error entries by message, numbers and ids aside: lines, first and last hour of receipt.
+
+    ``classified`` has the entry's ``severity``.
+    """
+    errors = categorized(classified).where(F.col("severity").isin(*L.ERROR_SEVERITIES))
+    errors = errors.select("category", L.hour_of_path(F.col("file_path")).alias("hour"), L.entry_message(F.col("line")).alias("message"))
+    errors = errors.where("message IS NOT NULL").groupBy("category", L.error_group(F.col("message")).alias("error_group"))
+    return errors.agg(F.count("*").alias("num_lines"), F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import reviews as R
-from rivulet.functions.time import hour_start, seconds_between
+from rivulet.functions.time import day_label, hhmm_label, hour_start, seconds_between
 from rivulet.operators.order import newest_before, numbered
 
 
@@ -46,6 +46,19 @@ def rejected(decoded: DataFrame) -> DataFrame:
         decoded.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "payload", "reason"))
 
 
+def recovered(rejects: DataFrame) -> DataFrame:
+    """Rejected messages that do hold a review, with numbers sent as text: ``message_id, publish_time, url, score, post_time``."""
+    found = rejects.where(F.col("reason") == R.WRONG_TYPE).select(
+        "message_id", "publish_time", F.inline(F.array(R.recovered_review(F.col("payload")))))
+    return once_per_message(found.where("url IS NOT NULL"))
+
+
+def archive_folder(publish_time: Column, seconds: int) -> list[Column]:
+    """``day`` and ``hhmm`` of the archive window that a publish time falls in."""
+    start = F.window(publish_time, f"{seconds} seconds").start
+    return [day_label(start).alias("day"), hhmm_label(start).alias("hhmm")]
+
+
 def redelivered(messages: DataFrame) -> DataFrame:
     """Ids delivered more than once, with their publish time and delivery count."""
     return (

@@ -113,6 +113,17 @@ def split_logs_by_service(spark: SparkSession, tables_dir: str, first_hour: str
     return split_lines(ops.classify_lines(lines), registry_names(spark, tables_dir))
 
 
+def service_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests, server errors and response times of every service, from its log lines."""
+    return ops.service_health(_classified(spark, tables_dir))
+
+
+def service_error_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every service's faults by message, with the first and last hour of each, to find new and frequent ones."""
+    use_utc(spark)
+    return ops.error_groups(ops.classify_lines(read_table(spark, tables_dir, "log_lines"), extra=("severity",)))
+
+
 def unregistered_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services that wrote lines but are not registered, so the split leaves their lines out."""
     counts = ops.category_line_counts(_classified(spark, tables_dir))

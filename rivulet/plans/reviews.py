@@ -21,7 +21,7 @@ from rivulet.schemas import REVIEW_ARCHIVE
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.archive import scan_archive_day
 from rivulet.sources.tables import read_table
-from rivulet.sources.versions import read_slots, write_slots
+from rivulet.sources.versions import add_rows, publish_view, read_rows, read_slots, write_slots
 
 DEFAULT_DAY = "20250306"
 DEFAULT_HOUR = 9
@@ -54,6 +54,13 @@ def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rejected(R.decode_messages(_messages(spark, tables_dir)))
 
 
+def replay_rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews recovered from rejected messages whose numbers were sent as text, archived and read back."""
+    root = new_run_dir(spark, "replay_rejected_reviews")
+    run_replay_rejects(spark, review_rejects(spark, tables_dir), root)
+    return read_replayed(spark, root).select("message_id", "publish_time", "url", "score", "post_time")
+
+
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message ids the broker delivered more than once, with their publish time and delivery count."""
     use_utc(spark)
@@ -124,6 +131,32 @@ def run_review_rejects(spark: SparkSession, messages: DataFrame, quarantine_dir:
     return dict(obs.get)
 
 
+REPLAYED_SCHEMA = ("message_id bigint, publish_time timestamp, url string, score double, post_time bigint, "
+                   "processing_time bigint, day string, hhmm string")
+
+
+def read_replayed(spark: SparkSession, root: str) -> DataFrame:
+    """Recovered reviews with the archive folder (``day``, ``hhmm``) of each; also the record of what was replayed."""
+    use_utc(spark)
+    return read_rows(spark, root, REPLAYED_SCHEMA)
+
+
+def run_replay_rejects(spark: SparkSession, rejects: DataFrame, root: str, archive_seconds: int = 900) -> int:
+    """Archive what rejected messages can be recovered, each once, and return how many were added.
+
+    ``rejects`` is a quarantine (``message_id, publish_time, payload, reason``) and stays as it is. Reviews
+    go to ``day=/hhmm=`` folders of their publish time. Those archived are themselves the record of
+    what was replayed, so a run that fails has replayed nothing, and a rerun adds only what is
+    missing. One replay at a time may write to ``root``.
+    """
+    use_utc(spark)
+    new = R.recovered(rejects).join(read_replayed(spark, root).select("message_id"), "message_id", "left_anti")
+    folder = R.archive_folder(F.col("publish_time"), archive_seconds)
+    new = new.select("*", F.unix_seconds(F.current_timestamp()).alias("processing_time"), *folder)
+    added = add_rows(new.repartition("day", "hhmm"), root, ["day", "hhmm"])
+    return spark.read.schema(REPLAYED_SCHEMA).parquet(added).count()
+
+
 # --- archive ---------------------------------------------------------------------
 
 def batch_reviews(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, hour: int = DEFAULT_HOUR) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.plans.logs import read_registry, registry_names
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.tables import stream_table
+from rivulet.streaming import hourly as SH
 from rivulet.streaming import logs as SL
 from rivulet.streaming import reviews as SR
 from rivulet.streaming import words as SW
@@ -37,6 +38,14 @@ def review_archive_stream(spark: SparkSession, tables_dir: str, archive_seconds:
     return SR.read_archive(spark, paths.archive)
 
 
+def streaming_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly per-URL table merged from archive files as they arrive; no file is read twice."""
+    use_utc(spark)
+    root = new_run_dir(spark, "streaming_hourly_stats")
+    SL.run(SH.start_hourly_stream(stream_table(spark, tables_dir, "review_archive"), f"{root}/table", f"{root}/_checkpoint"))
+    return SH.read_hourly_stats(spark, f"{root}/table")
+
+
 def streaming_categorize_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry kept current from the log stream, seeded with the existing names."""
     use_utc(spark)

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from rivulet.functions.time import day_label, hhmm_label
 from rivulet.operators import reviews as R
 from rivulet.schemas import ARCHIVE_OUTPUT
 from rivulet.session import use_utc
@@ -74,13 +73,13 @@ def intake_frame(messages: DataFrame, archive_seconds: int, shards: int) -> Data
 
     Only rejected messages keep their payload. They are few, so a day's share a folder.
     """
-    start = F.window(F.col("publish_time"), f"{archive_seconds} seconds").start
+    day, hhmm = R.archive_folder(F.col("publish_time"), archive_seconds)
     valid = F.col("reason").isNull()
     rows = R.decode_messages(messages).select(
         "message_id", "publish_time", "url", "score", "post_time", job_clock_seconds().alias("processing_time"),
         F.when(~valid, F.col("payload")).alias("payload"), "reason",
         F.when(valid, "archived").otherwise("rejected").alias("outcome"),
-        day_label(start).alias("day"), F.when(valid, hhmm_label(start)).otherwise("all").alias("hhmm"))
+        day, F.when(valid, hhmm).otherwise("all").alias("hhmm"))
     return rows.repartition("outcome", "day", "hhmm", F.pmod(F.xxhash64("message_id"), F.lit(shards)))
 
 
