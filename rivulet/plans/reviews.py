@@ -21,7 +21,7 @@ from rivulet.schemas import REVIEW_ARCHIVE
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.archive import scan_archive_day
 from rivulet.sources.tables import read_table
-from rivulet.sources.versions import add_rows, publish_view, read_rows, read_slots, write_slots
+from rivulet.sources.versions import add_rows, read_rows, read_slots, write_slots
 
 DEFAULT_DAY = "20250306"
 DEFAULT_HOUR = 9

@@ -38,6 +38,14 @@ def review_archive_stream(spark: SparkSession, tables_dir: str, archive_seconds:
     return SR.read_archive(spark, paths.archive)
 
 
+def load_review_tables(spark: SparkSession, tables_dir: str, window_table: str = "review_window_stats",
+                       hourly_table: str = "review_hourly_stats") -> DataFrame:
+    """Archive, window table and hourly table loaded from the message stream; the hourly one read back by name."""
+    root = new_run_dir(spark, "load_review_tables")
+    SR.run_load_tables(stream_table(spark, tables_dir, "review_messages"), root, window_table, hourly_table)
+    return spark.table(hourly_table)
+
+
 def streaming_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly per-URL table merged from archive files as they arrive; no file is read twice."""
     use_utc(spark)

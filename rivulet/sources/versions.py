@@ -63,6 +63,6 @@ def publish_view(spark: SparkSession, name: str, root: str, columns: list[str],
     """
     root, listed = root.rstrip("/").replace("`", "``"), ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"""
-        CREATE OR REPLACE VIEW {name} AS SELECT {listed} FROM parquet.`{root}/data` AS rows LEFT SEMI JOIN
-        (SELECT `{slot}` AS slot, max(v) AS newest FROM parquet.`{root}/commits` GROUP BY `{slot}`) AS commits
-        ON rows.`{slot}` = commits.slot AND rows.v = commits.newest""")
+        CREATE OR REPLACE VIEW {name} AS SELECT {listed} FROM parquet.`{root}/data` AS held LEFT SEMI JOIN
+        (SELECT `{slot}` AS slot, max(v) AS newest FROM parquet.`{root}/commits` GROUP BY `{slot}`) AS ended
+        ON held.`{slot}` <=> ended.slot AND held.v = ended.newest""")

@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from rivulet.operators import reviews as R
+from rivulet.operators.archive import hourly_stats
 from rivulet.schemas import ARCHIVE_OUTPUT
 from rivulet.session import use_utc
 from rivulet.sources import fs
+from rivulet.sources.archive import scan_archive
+from rivulet.sources.versions import publish_view, write_slots
 from rivulet.streaming.common import wait, with_trigger
 
 STATS_SCHEMA = ("window_start timestamp, window_end timestamp, url string, num_reviews bigint, "
@@ -184,3 +187,30 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected messages with their reasons, each message once."""
     schema = "message_id bigint, publish_time timestamp, payload binary, reason string"
     return spark.read.schema(schema).parquet(path).distinct()
+
+
+WINDOW_COLUMNS = ["window_start", "window_end", "url", "num_reviews", "score", "first_date", "last_date"]
+HOURLY_COLUMNS = ["date", "url", "num_reviews", "avg_score"]
+
+
+def run_load_tables(messages: DataFrame, root: str, window_table: str, hourly_table: str, window_seconds: int = 300) -> None:
+    """Take in the messages of a stream and bring two named tables up to date: window and hourly statistics.
+
+    Archive and quarantine are those of the streaming job, so later runs read new messages only. Both
+    tables are computed from the archive, every window and hour complete, whatever order messages
+    came in; a rerun replaces their rows. The names are created on first use.
+    """
+    spark, paths = messages.sparkSession, ReviewStreamPaths.under(root)
+    run_review_stream(messages, paths, stats=False)
+
+    # Copies of a message share all but the time they were parsed at.
+    intake = spark.read.schema(INTAKE_SCHEMA).parquet(paths.messages).where("outcome = 'archived'")
+    reviews = intake.groupBy("message_id", "publish_time", "url", "score").agg(F.min("processing_time").alias("processing_time"))
+    windows = R.window_stats(reviews, F.col("publish_time"), window_seconds, processing_time=F.timestamp_seconds("processing_time"))
+    days = windows.withColumn("day", F.to_date("window_start"))
+    write_slots(days, f"{root}/{window_table}", days.select("day"), [])
+    publish_view(spark, window_table, f"{root}/{window_table}", WINDOW_COLUMNS, "day")
+
+    hours = hourly_stats(scan_archive(spark, paths.archive)).select(*HOURLY_COLUMNS)
+    write_slots(hours, f"{root}/{hourly_table}", hours.select("date"), [])
+    publish_view(spark, hourly_table, f"{root}/{hourly_table}", HOURLY_COLUMNS, "date")
