@@ -70,19 +70,25 @@ def history(existing: DataFrame, classified: DataFrame) -> DataFrame:
     return base.unionByName(joined)
 
 
-def retired_lists(objects: DataFrame, registry_object: str = REGISTRY_OBJECT, list_prefix: str = LIST_PREFIX) -> DataFrame:
+def retired_lists(objects: DataFrame, known: DataFrame | None = None, registry_object: str = REGISTRY_OBJECT,
+                  list_prefix: str = LIST_PREFIX) -> DataFrame:
     """Merge the hourly lists, oldest first, and report what each brought: ``object_name, num_names, num_new``.
 
-    A name is new in the first list that holds it, if the registry object
-    does not. An object without names is reported with zeros.
+    A name is new in the first list that holds it, if neither the registry
+    object nor ``known`` (``category``), the registry as last published, does.
+    An object without names is reported with zeros.
     """
     place = F.struct(~(F.col("object_name") == registry_object), "updated_at", "object_name")
     held = list_objects(objects, registry_object, list_prefix).select(
         "object_name", place.alias("place"),
         F.explode_outer(F.array_distinct(whitespace_tokens(F.col("body")))).alias("category"))
     first = F.min("place").over(Window.partitionBy("category"))
+    held = held.withColumn("first", first)
+    if known is not None:
+        old = known.select("category", F.lit(True).alias("old")).distinct()
+        held = held.join(old, "category", "left").withColumn("first", F.when(F.col("old").isNull(), F.col("first")))
     return (
-        held.withColumn("first", first).where(F.col("object_name") != registry_object)
+        held.where(F.col("object_name") != registry_object)
         .groupBy("object_name").agg(
             F.count("category").alias("num_names"),
             F.count_if(F.col("category").isNotNull() & (F.col("first") == F.col("place"))).alias("num_new"))

@@ -297,7 +297,7 @@ def run_retire_lists(spark: SparkSession, registry_root: str, objects: DataFrame
     if fs.exists(spark, done):
         objects = objects.join(spark.read.schema("object_name string").parquet(done), "object_name", "left_anti")
     merged = reg.merge_names(known, reg.existing_names(objects))
-    report = spark.createDataFrame(reg.retired_lists(objects).collect(), "object_name string, num_names bigint, num_new bigint")
+    report = spark.createDataFrame(reg.retired_lists(objects, known).collect(), "object_name string, num_names bigint, num_new bigint")
     merged.coalesce(1).write.parquet(f"{registry_root}/{fs.next_version(spark, registry_root)}")
     report.select("object_name").coalesce(1).write.mode("append").parquet(done)
     return report
