@@ -10,7 +10,7 @@ import pytest
 
 from rivulet.llm import mixing, packing
 from rivulet.llm.quality_rules import judge_quality
-from rivulet.llm.sharding import assign_shards
+from rivulet.llm.sharding import assign_shards, place_groups
 from rivulet.llm.url_filter import judge_urls
 from tests.llm.rows import SCHEMA, odd_documents
 
@@ -80,6 +80,35 @@ def test_shards_have_near_equal_bytes_and_keep_equal_texts_together(spark):
     assert assign_shards(odd).count() == odd.count() and assign_shards(odd.limit(0)).count() == 0
 
 
+def test_every_group_that_fits_a_shard_stays_whole(spark):
+    # Copies of long texts among short ones: a group may hold most of a shard.
+    texts = [f"{i}" * (40 * (i % 60) ** 2) for i in range(300) for _ in range(1 + i % 3)] + ["more than a shard" * 90_000] * 12
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = assign_shards(docs, shards=10).collect()
+    homes, size, slots = defaultdict(set), Counter(), defaultdict(list)
+    for r in found:
+        homes[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    share = sum(size.values()) / 10
+    held = {t: (len(t) + 16) * n for t, n in Counter(texts).items()}
+    assert {len(homes[t]) for t in held if held[t] <= share} == {1}
+    assert max(size.values()) <= share * 1.02 + len(texts[-1])
+
+
+def test_groups_are_placed_evenly():
+    for groups, rest in [({}, 100), ({1: 50}, 0), ({1: 50, 2: 30, 3: 30}, 40), ({i: 7 for i in range(9)}, 1)]:
+        homes, room = place_groups(groups, rest, 4)
+        size = Counter({s: r for s, r in enumerate(room)})
+        for g, s in homes.items():
+            size[s] += groups[g]
+        assert round(sum(room)) == rest and set(homes) == set(groups)
+        level = max((size[s] for s in range(4) if room[s]), default=0)
+        assert all(abs(size[s] - level) < 1e-6 for s in range(4) if room[s]) and all(size[s] >= level - 1e-6 for s in range(4))
+
+
+
 def test_a_very_frequent_text_does_not_part_the_copies_of_others(spark):
     texts = [f"{i % 1500} " + "w" * 100 for i in range(4500)] + ["f" * 100] * 2500
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
