@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 16
@@ -26,21 +26,36 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``keys, starts`` of the runs of windows with one key, over all windows of ``length`` bytes.
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``keys, contexts, starts`` of the runs of windows with one anchor, over all windows of ``length`` bytes.
 
-    A window's key is the smallest hash of its ``GRAM``-byte strings. It depends on the window's
-    content alone, so equal windows have equal keys, and neighbours mostly share theirs: there is
-    about one run for every ``(length - GRAM) / 2`` bytes.
+    A window's anchor is its ``GRAM``-byte string with the smallest hash, the first one of equals. It
+    depends on the window's content alone, so equal windows have equal anchors, and neighbours mostly
+    share theirs: there is about one run for every ``(length - GRAM) / 2`` bytes. The key is the anchor's
+    hash. A window reaches beyond its anchor by half of the remaining bytes on one side at least; the
+    contexts are 16 bits of the hash of as many bytes after the anchor and before it, or -1 where the
+    text ends sooner.
     """
     if len(data) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty((2, 0), np.int64), np.empty(0, np.int64)
     low, width, most = _hashes(data, GRAM), 1, length - GRAM + 1
+    at = np.arange(len(low))
     while width < most:
         step = min(width, most - width)
-        low, width = np.minimum(low[:-step], low[step:]), width + step
-    starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-    return low[starts], starts
+        later = low[step:] < low[:-step]
+        low, at, width = np.where(later, low[step:], low[:-step]), np.where(later, at[step:], at[:-step]), width + step
+    starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    half = (length - GRAM) // 2
+    around = np.append((_hashes(data, half) >> np.uint64(48)).astype(np.int64), -1)
+    after, before = at[starts] + GRAM, at[starts] - half
+    after[after > len(data) - half] = -1
+    before[before < 0] = -1
+    return low[starts], around[np.stack([after, before])], starts
+
+
+def _tokens(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Key and contexts in one number."""
+    return keys.view(np.int64) ^ contexts[0] << 47 ^ contexts[1] << 31
 
 
 def spans_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,21 +65,31 @@ def spans_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
-    """``id, keys``: for each document, the keys of its windows that another document has too."""
+    """``id, keys``: for each document, the tokens of those anchors that another document has in a like context."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                found = [np.unique(anchors(np.frombuffer(t.as_buffer(), np.uint8), length)[0]) for t in part.column("data")]
-                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(k) for k in found])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), ids], ["key", "id"])
+                part, found = batch.slice(at, 256), []
+                for text in part.column("data"):
+                    key, contexts, _ = anchors(np.frombuffer(text.as_buffer(), np.uint8), length)
+                    once = np.unique(_tokens(key, contexts), return_index=True)[1]
+                    found.append((key[once].view(np.int64), *contexts[:, once].astype(np.int32)))
+                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+                key, after, before = (pa.array(np.concatenate(c)) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays([key, after, before, ids], ["key", "after", "before", "id"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rows = docs.where("id IS NOT NULL").select("id", "data").mapInArrow(keys, f"key long, id {kind}")
-    holders = Window.partitionBy("key")
-    rows = rows.select("key", "id", F.min("id").over(holders).alias("low"), F.max("id").over(holders).alias("high"))
-    return rows.where("low < high").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    rows = docs.where("id IS NOT NULL").select("id", "data").mapInArrow(keys, f"key long, after int, before int, id {kind}")
+
+    def shared(side: str) -> Column:
+        holders = Window.partitionBy("key", side)
+        return (F.col(side) >= 0) & (F.min("id").over(holders) < F.max("id").over(holders))
+
+    # All windows are dealt by the key alone, so the rows are shuffled once.
+    rows = rows.repartition("key").select("*", shared("after").alias("a"), shared("before").alias("b")).where("a OR b")
+    token = F.col("key").bitwiseXOR(F.shiftleft(F.col("after").cast("long"), 47)).bitwiseXOR(F.shiftleft(F.col("before").cast("long"), 31))
+    return rows.groupBy("id").agg(F.collect_set(token).alias("keys"))
 
 
 def _passages(docs: DataFrame, length: int) -> DataFrame:
@@ -76,9 +101,9 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
                 part, rows = batch.slice(at, 256), []
                 for i, (text, shared) in enumerate(zip(part.column("data"), part.column("keys"))):
                     data = text.as_py()
-                    keys, starts = anchors(np.frombuffer(data, np.uint8), length)
+                    keys, contexts, starts = anchors(np.frombuffer(data, np.uint8), length)
                     ends = np.append(starts[1:], len(data) - length + 1) + length - 1
-                    known = np.isin(keys.view(np.int64), shared.values.to_numpy())
+                    known = np.isin(_tokens(keys, contexts), shared.values.to_numpy())
                     rows += [(k, i, s, data[s:e]) for k, s, e in zip(keys[known].view(np.int64).tolist(), starts[known].tolist(), ends[known].tolist())]
                 index = pa.array([r[1] for r in rows], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -143,8 +168,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     compared as they came, as UTF-8; null counts as empty. Rows without an id stay whole and cause
     no removal; rows that repeat an id don't affect each other.
 
-    Every window of ``length`` bytes is filed under a key drawn from its content. Keys found in one
-    document only are left behind; the passages around the others are sorted by key and id, and a
+    Every window of ``length`` bytes, 32 or more, is filed under a key drawn from its content. Keys that no other
+    document has with a like text before or after are left behind; the passages around the others are sorted by key and id, and a
     window is a repeat if an earlier row has it. A passage with very many copies is streamed, and
     only its distinct content is held. Windows are compared by 64-bit hash among those of one batch.
     The texts are shuffled once: both joins read the same exchange.
