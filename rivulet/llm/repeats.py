@@ -134,7 +134,7 @@ def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["key", "id"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    rows = docs.where("id IS NOT NULL").select("id", "of", "data", "known").mapInArrow(keys, f"key long, id {kind}")
+    rows = docs.select("id", "of", "data", "known").mapInArrow(keys, f"key long, id {kind}").where("id IS NOT NULL")
     holders = Window.partitionBy("key")
     rows = rows.select("key", "id", F.min("id").over(holders).alias("low"), F.max("id").over(holders).alias("high"))
     return rows.where("low < high").groupBy("id").agg(F.collect_set("key").alias("keys"))
@@ -148,6 +148,8 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
             for at in range(0, len(batch), 256):
                 part, rows = batch.slice(at, 256), []
                 for i, (text, shared, runs) in enumerate(zip(part.column("data"), part.column("keys"), _open_runs(part, length))):
+                    if not shared.is_valid:
+                        continue
                     data = text.as_py()
                     held = np.isin(runs[0], shared.values.to_numpy())
                     rows += [(k, i, s, data[s:e]) for k, s, e in zip(*(r[held].tolist() for r in runs))]
@@ -225,7 +227,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(data).alias("of"), data.alias("data"))
     rows = rows.join(_known_stretches(rows, length), "id", "left")
-    spans = _repeated_spans(_passages(rows.join(_shared_keys(rows, length), "id"), length), length)
+    # Left joins throughout, as an inner one would filter the texts and shuffle them once more.
+    spans = _repeated_spans(_passages(rows.join(_shared_keys(rows, length), "id", "left"), length), length)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("of", "begin", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
