@@ -15,15 +15,29 @@ from rivulet.llm.common import saved
 from rivulet.sources.tables import table_path
 
 
+READ = ["doc_id", "text", "source"]
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and the others in one, so that no stage can take one of them for its own."""
+    others = [F.col(c) for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(F.lit(None).alias("none"), *others).alias("carried"))
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``found``, a result for rows of :func:`carried`, with the columns of ``docs``."""
+    return found.select(*(F.col(c) if c in READ else F.col("carried")[c].alias(c) for c in docs.columns))
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the labelled ones grades as poor or toxic."""
     model = quality_classifier.train(docs, queries.rated_documents(spark, tables_dir))
-    return quality_classifier.grade_documents(docs, model).where("kept").select(*docs.columns)
+    return restored(quality_classifier.grade_documents(carried(docs), model).where("kept"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines found in many documents; ``n_chars`` follows the new text."""
-    kept = line_dedup.drop_shared_lines(docs).select(*docs.columns)
+    kept = restored(line_dedup.drop_shared_lines(carried(docs)), docs)
     return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
@@ -37,9 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     sized = saved(mixing.by_source(docs.select("doc_id", "source", "text")).drop("text"), "document-sizes")
     sizes = mixing.source_sizes(sized)
     targets = mixing.share_out(sizes, queries.cycled_weights(sizes))
-    mixed = mixing.mix_sources(mixing.by_source(docs), targets)
-    times = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mixed.select(*docs.columns, times.alias("time")).drop("time")
+    mixed = mixing.mix_sources(mixing.by_source(carried(docs)), targets)
+    return restored(mixed.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies")))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
