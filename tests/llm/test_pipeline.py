@@ -73,3 +73,14 @@ def test_an_odd_table_passes_all_stages(spark, scratch):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(0, 1, 0), (34, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() > 10
+
+
+def test_columns_of_any_name_come_out_unchanged(spark, tables):
+    names = ["time", "size", "sources", "kept", "n_lines", "row", "id", "of", "copies", "component_id", "carried", "h1", "line"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 300")
+    docs = docs.select("*", *(F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, tables)
+        assert found.dtypes == docs.dtypes, name
+        rows = found.select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name
