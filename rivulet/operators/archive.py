@@ -263,3 +263,33 @@ def url_variants(archive: DataFrame) -> DataFrame:
     keyed = per_url.withColumn("normalized", normalized_url(F.col("url")))
     shared = F.count("*").over(Window.partitionBy("normalized"))
     return keyed.withColumn("_n", shared).where(F.col("_n") >= 2).select("normalized", "url", "num_reviews")
+
+
+def score_shifts(archive: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Per archive day and URL, the day's mean score against that of all earlier days.
+
+    ``z`` is their difference over its standard error, from the variance of all scores up to the day;
+    null where these are all equal. Reviews are summed up by day first, so the window over a URL's
+    days sees one row a day. Squares are taken around the mean of the URL's first day, which keeps
+    them exact for scores far from zero, and no row depends on later days.
+    """
+    days = scored(archive).groupBy("archive_day", "url").agg(
+        F.count("*").alias("n"), F.sum("score").alias("total"), F.avg("score").alias("mean"), F.var_pop("score").alias("var"),
+        F.min("score").alias("low"), F.max("score").alias("high"))
+    order = Window.partitionBy("url").orderBy("archive_day")
+    so_far, earlier = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    days = days.withColumn("off", F.col("mean") - F.first("mean").over(so_far))
+    days = days.select(
+        "archive_day", "url", "n", "mean",
+        F.sum("n").over(earlier).alias("m"),
+        (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("earlier_mean"),
+        (F.sum(F.col("n") * (F.col("var") + F.col("off") * F.col("off"))).over(so_far) / F.sum("n").over(so_far)).alias("square"),
+        (F.sum(F.col("n") * F.col("off")).over(so_far) / F.sum("n").over(so_far)).alias("shift"),
+        (F.min("low").over(so_far) < F.max("high").over(so_far)).alias("varied"),
+    ).where("m IS NOT NULL")
+    error = F.sqrt((F.col("square") - F.col("shift") * F.col("shift")) * (1 / F.col("n") + 1 / F.col("m")))
+    z = F.when(F.col("varied"), F.round(F.try_divide(F.col("mean") - F.col("earlier_mean"), error), 6))
+    return days.select(
+        F.col("archive_day").alias("day"), "url", F.col("n").alias("num_reviews"), F.col("mean").alias("avg_score"),
+        F.col("earlier_mean").alias("earlier_avg_score"), z.alias("z"),
+        F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("shifted"))

@@ -130,3 +130,16 @@ def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("file_path").orderBy(F.desc("weight"), "word")
     ranked = weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("file_path", "rank", "word", "count", "weight")
+
+
+def postings(lines: DataFrame) -> DataFrame:
+    """For every word, lower-cased, and file that holds it: ``word, file_path, count, lines``.
+
+    ``lines`` are the numbers of the lines with the word, each once, in order. They are collected in
+    each task before the shuffle; a list is never longer than its file.
+    """
+    return (
+        lines.select(F.explode(words(F.col("value"))).alias("word"), "file_path", "line_no")
+        .groupBy(F.lower("word").alias("word"), "file_path")
+        .agg(F.count("*").alias("count"), F.sort_array(F.collect_set("line_no")).alias("lines"))
+    )

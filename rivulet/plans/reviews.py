@@ -209,6 +209,11 @@ def url_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.url_summary(_archive(spark, tables_dir))
 
 
+def url_score_shifts(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Days on which a URL's mean score departs from its earlier level, to notice a change in how it is received."""
+    return A.score_shifts(_archive(spark, tables_dir), threshold)
+
+
 def approx_url_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of score per archive day and URL (bounded sketch per group)."""
     return A.score_quantiles(_archive(spark, tables_dir))

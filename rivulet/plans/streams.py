@@ -15,6 +15,7 @@ from rivulet.sources.tables import stream_table
 from rivulet.streaming import hourly as SH
 from rivulet.streaming import logs as SL
 from rivulet.streaming import reviews as SR
+from rivulet.streaming import silence as SS
 from rivulet.streaming import words as SW
 
 
@@ -54,6 +55,13 @@ def streaming_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.read_hourly_stats(spark, f"{root}/table")
 
 
+def url_silence_alerts(spark: SparkSession, tables_dir: str, limit: int = 1800) -> DataFrame:
+    """URLs whose reviews stopped coming for more than ``limit`` seconds, as told by the alert stream."""
+    root = new_run_dir(spark, "url_silence_alerts")
+    SL.run(SS.start_silence_alerts(stream_table(spark, tables_dir, "review_messages"), root, f"{root}/_checkpoint", limit))
+    return SS.read_alerts(spark, root)
+
+
 def streaming_categorize_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry kept current from the log stream, seeded with the existing names."""
     use_utc(spark)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import matches_glob
 from rivulet.operators import words as W
+from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table
+from rivulet.sources.versions import read_slots, write_slots
+
+INDEX_SCHEMA = "word string, file_path string, count bigint, lines array<bigint>, bucket int"
+INDEX_BUCKETS = 64
 
 
 def text_lines(spark: SparkSession, tables_dir: str, files: str | None = None) -> DataFrame:
@@ -71,3 +76,39 @@ def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 def run_wordcount(spark: SparkSession, lines: DataFrame, output_dir: str) -> None:
     """Write ``word: count`` lines as text files (for example over ``scan_text_lines`` input)."""
     W.formatted_counts(W.word_counts(lines)).write.text(output_dir)
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_BUCKETS)).cast("int").alias("bucket")
+
+
+def run_index_text(lines: DataFrame, root: str) -> str:
+    """Write the search index of a text collection in place of an earlier one; returns the new version's folder.
+
+    Words are spread over ``INDEX_BUCKETS`` folders and sorted within them, so a lookup opens one folder
+    and skips all parts of its files but those around the word. A word found in very many files is cut
+    over several tasks.
+    """
+    rows = W.postings(lines).withColumn("bucket", _bucket(F.col("word")))
+    order = ["bucket", "word", "file_path"]
+    covered = lines.sparkSession.range(INDEX_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    return write_slots(rows.repartitionByRange(*order).sortWithinPartitions(*order), root, covered, ["bucket"])
+
+
+def read_text_index(spark: SparkSession, root: str) -> DataFrame:
+    """``word, file_path, count, lines`` of the newest index."""
+    return read_slots(spark, root, INDEX_SCHEMA, "bucket int").drop("bucket")
+
+
+def look_up_word(spark: SparkSession, root: str, word: str) -> DataFrame:
+    """The files and lines that hold a word, in any case: ``file_path, count, lines``."""
+    word = F.lower(F.lit(word))
+    index = read_slots(spark, root, INDEX_SCHEMA, "bucket int")
+    return index.where((F.col("bucket") == _bucket(word)) & (F.col("word") == word)).select("file_path", "count", "lines")
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, the files and lines that hold it; the index is written for fast lookups and read back."""
+    root = new_run_dir(spark, "text_search_index")
+    run_index_text(text_lines(spark, tables_dir), root)
+    return read_text_index(spark, root)

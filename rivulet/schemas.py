@@ -55,7 +55,23 @@ REGISTRY_FILES = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+PACKED_SEQUENCES = T.StructType([
+    T.StructField("sequence_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("max_tokens", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
+PACKED_PIECES = T.StructType([
+    T.StructField("piece_id", T.LongType()),
+    T.StructField("sequence_id", T.LongType()),
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("num_tokens", T.LongType()),
+])
+
 TABLES = {
+    "packed_sequences": PACKED_SEQUENCES,
+    "packed_pieces": PACKED_PIECES,
     "registry_files": REGISTRY_FILES,
     "review_messages": REVIEW_MESSAGES,
     "review_deliveries": REVIEW_DELIVERIES,

@@ -10,10 +10,14 @@ same rows again without changing what readers see.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rivulet.sources.versions import read_slots, write_slots
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``"available_now"`` processes what is there and stops; otherwise a processing-time interval."""
@@ -40,3 +44,23 @@ def read_latest(spark: SparkSession, path: str, schema: str, keys: list[str], va
     table = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     newest = F.max_by(F.struct(*values), F.col("batch_id"))
     return table.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Put one micro-batch into a slot table, in place of what an earlier try of the same batch wrote."""
+    number = F.lit(batch_id).cast("bigint").alias("batch")
+    write_slots(rows.select("*", number), root, rows.sparkSession.range(1).select(number), [])
+
+
+def merge_finished(spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Put the rows of finished batches together by ``combine``, to keep reads short.
+
+    The newest batch is left as it is: after a failure the stream may write it again. Readers see the
+    same table throughout.
+    """
+    rows = read_slots(spark, root, schema, "batch bigint")
+    finished = rows.where(F.col("batch") < rows.agg(F.max("batch")).first()[0])
+    last = finished.agg(F.max("batch")).first()[0]
+    if last is not None:
+        merged = combine(finished).withColumn("batch", F.lit(last).cast("bigint"))
+        write_slots(merged, root, finished.select("batch"), [])

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.archive import in_slots
 from rivulet.session import use_utc
-from rivulet.sources.versions import read_slots, write_slots
-from rivulet.streaming.common import with_trigger
+from rivulet.sources.versions import read_slots
+from rivulet.streaming.common import merge_finished, with_trigger, write_batch
 
 PARTIAL_SCHEMA = "date timestamp, url string, num_reviews bigint, total_score double, batch bigint"
 
@@ -29,33 +29,23 @@ def merged(partials: DataFrame) -> DataFrame:
     return partials.groupBy("date", "url").agg(F.sum("num_reviews").alias("num_reviews"), F.sum("total_score").alias("total_score"))
 
 
-def _partials(spark: SparkSession, root: str) -> DataFrame:
-    return read_slots(spark, root, PARTIAL_SCHEMA, "batch bigint")
-
-
 def start_hourly_stream(archive: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Merge a stream of archive rows into the table at ``root``; a table belongs to one checkpoint."""
     use_utc(archive.sparkSession)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        number = F.lit(batch_id).cast("bigint").alias("batch")
-        covered = batch.sparkSession.range(1).select(number)
-        write_slots(partial_stats(batch).select("*", number), root, covered, [])
+        write_batch(partial_stats(batch), root, batch_id)
 
     return with_trigger(archive.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def merge_batches(spark: SparkSession, root: str) -> None:
-    """Put the partial sums of all batches so far together, to keep reads short; readers see the same table throughout."""
-    partials = _partials(spark, root)
-    batches = partials.select("batch").distinct()
-    last = partials.agg(F.max("batch")).first()[0]
-    if last is not None:
-        write_slots(merged(partials).withColumn("batch", F.lit(last).cast("bigint")), root, batches, [])
+    """Put the partial sums of finished batches together, to keep reads short; readers see the same table throughout."""
+    merge_finished(spark, root, PARTIAL_SCHEMA, merged)
 
 
 def read_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     """``date, url, num_reviews, total_score, avg_score`` over every archive file merged so far."""
     use_utc(spark)
-    rows = merged(_partials(spark, root))
+    rows = merged(read_slots(spark, root, PARTIAL_SCHEMA, "batch bigint"))
     return rows.select("date", "url", "num_reviews", "total_score", (F.col("total_score") / F.col("num_reviews")).alias("avg_score"))

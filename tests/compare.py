@@ -9,7 +9,8 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ["review_messages", "review_archive", "log_lines", "text_lines", "category_lists", "url_hourly_stats", "registry_files"]
+TABLES = ["review_messages", "review_archive", "log_lines", "text_lines", "category_lists", "url_hourly_stats", "registry_files",
+          "packed_sequences", "packed_pieces"]
 
 
 def _norm(v):
@@ -27,6 +28,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

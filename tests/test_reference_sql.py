@@ -2,7 +2,7 @@
 
 import pytest
 
-from rivulet.plans import logs, reviews, streams, words
+from rivulet.plans import logs, packing, reviews, streams, words
 from rivulet.plans.reference import reference_names, reference_sql
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
@@ -35,6 +35,9 @@ QUERIES = {
     "url_variant_groups": reviews.url_variant_groups,
     "text_file_stats": words.text_file_stats,
     "file_keywords": words.file_keywords,
+    "text_search_index": words.text_search_index,
+    "url_score_shifts": reviews.url_score_shifts,
+    "sequence_packing_report": packing.sequence_packing_report,
     "registry_versions": logs.registry_versions,
     "streaming_word_count": streams.streaming_word_count,
 }

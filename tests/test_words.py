@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators import words as W
 from rivulet.plans import words as P
@@ -62,3 +63,16 @@ def test_wordcount_job_on_text_files(spark, scratch):
         f.write("It's it's\r\nx-ray\r\n")
     P.run_wordcount(spark, scan_text_lines(spark, f"{scratch}/books"), f"{scratch}/out")
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["It's: 1", "it's: 1", "ray: 1", "x: 1"]
+
+
+def test_looking_up_a_word_reads_one_bucket(spark, scratch):
+    # Made-up text for the test.
+    P.run_index_text(_lines(spark, ["old"]), scratch)
+    P.run_index_text(_lines(spark, ["The cat", "a the THE", "dog"]), scratch)
+    found = P.look_up_word(spark, scratch, "tHe")
+    assert [tuple(r) for r in found.collect()] == [("f", 3, [1, 2])]
+    assert P.look_up_word(spark, scratch, "old").count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    bucket = spark.range(1).select(P._bucket(F.lit("the"))).first()[0]
+    assert f" = {bucket})" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "EqualTo(word,the)" in plan
