@@ -76,7 +76,7 @@ def parser() -> argparse.ArgumentParser:
     stream.add_argument("--window-seconds", type=int, default=300)
     stream.add_argument("--archive-seconds", type=int, default=900)
     stream.add_argument("--delay", default="30 minutes")
-    stream.add_argument("--shards", type=int, default=4)
+    stream.add_argument("--shards", type=int, help="files per window and batch; by volume if not given")
     stream.add_argument("--trigger", default="1 minute", help="interval, or available_now to stop after what is there")
     add(batch_reviews, "day", "hour")
     add(categorize_logs)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.plans.logs import read_registry, registry_names
 from rivulet.session import new_run_dir, use_utc
 from rivulet.sources.tables import stream_table
+from rivulet.streaming import compaction as SC
 from rivulet.streaming import hourly as SH
 from rivulet.streaming import logs as SL
 from rivulet.streaming import reviews as SR
@@ -39,6 +40,16 @@ def review_archive_stream(spark: SparkSession, tables_dir: str, archive_seconds:
     return SR.read_archive(spark, paths.archive)
 
 
+def compacted_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid review once, archived by the stream in small files that a second stream merges into large ones."""
+    use_utc(spark)
+    root = new_run_dir(spark, "compacted_archive_stream")
+    paths = SR.ReviewStreamPaths.under(root)
+    SR.run_review_stream(stream_table(spark, tables_dir, "review_messages"), paths, stats=False)
+    SL.run(SC.start_compaction(spark, paths, f"{root}/merged", f"{root}/_merging"))
+    return SR.each_once(SC.stored_rows(spark, paths, f"{root}/merged"))
+
+
 def load_review_tables(spark: SparkSession, tables_dir: str, window_table: str = "review_window_stats",
                        hourly_table: str = "review_hourly_stats") -> DataFrame:
     """Archive, window table and hourly table loaded from the message stream; the hourly one read back by name."""

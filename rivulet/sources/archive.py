@@ -21,11 +21,15 @@ ROW = T.StructType([
 
 
 def _stream_rows(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The streaming archive in table shape, each message once; files are named after their window."""
     folders = [T.StructField(c, T.StringType()) for c in ("day", "hhmm")]
     rows = spark.read.schema(T.StructType([T.StructField("message_id", T.LongType()), *ROW.fields, *folders])).parquet(root)
     if day is not None:
         rows = rows.where(F.col("day") == F.lit(day))
+    return table_shape(rows)
+
+
+def table_shape(rows: DataFrame) -> DataFrame:
+    """Rows of the streaming archive in table shape, each message once; files are named after their window."""
     # Copies of a message share its id and window. Rows without an id are never copies.
     own = F.when(F.col("message_id").isNull(), F.monotonically_increasing_id())
     rows = rows.withColumn("own", own).groupBy("message_id", "own", "day", "hhmm", "url", "score", "post_time")

@@ -4,7 +4,7 @@ Two queries run on the message stream (``message_id, publish_time, payload``), e
 checkpoint:
 
 * intake parses each message and writes it to one sink: valid reviews below ``outcome=archived``, in
-  ``day=/hhmm=`` folders of their 900-second window, several shards per window; the others below
+  ``day=/hhmm=`` folders of their 900-second window, with files by volume; the others below
   ``outcome=rejected``, with the reason. A micro-batch appears in both at once or not at all.
 * statistics reads what intake has committed: reviews, each message id once, are counted per URL in
   tumbling windows of publish time, and a window is appended once it closes.
@@ -71,9 +71,11 @@ def job_clock_seconds():
     return F.unix_seconds(F.current_timestamp())
 
 
-def intake_frame(messages: DataFrame, archive_seconds: int, shards: int) -> DataFrame:
-    """Parsed messages with the folder each belongs in, spread over shards.
+def intake_frame(messages: DataFrame, archive_seconds: int, shards: int | None = None) -> DataFrame:
+    """Parsed messages with the folder each belongs in, spread over the tasks that write them.
 
+    A window goes to as many tasks as its measured size needs (Spark's advisory partition size), or
+    to ``shards`` if given.
     Only rejected messages keep their payload. They are few, so a day's share a folder.
     """
     day, hhmm = R.archive_folder(F.col("publish_time"), archive_seconds)
@@ -83,7 +85,10 @@ def intake_frame(messages: DataFrame, archive_seconds: int, shards: int) -> Data
         F.when(~valid, F.col("payload")).alias("payload"), "reason",
         F.when(valid, "archived").otherwise("rejected").alias("outcome"),
         day, F.when(valid, hhmm).otherwise("all").alias("hhmm"))
-    return rows.repartition("outcome", "day", "hhmm", F.pmod(F.xxhash64("message_id"), F.lit(shards)))
+    folder = ["outcome", "day", "hhmm"]
+    if shards is None:
+        return rows.hint("rebalance", *[F.col(c) for c in folder])
+    return rows.repartition(*folder, F.pmod(F.xxhash64("message_id"), F.lit(shards)))
 
 
 def stats_frame(reviews: DataFrame, heartbeats: DataFrame, window_seconds: int, delay: str) -> DataFrame:
@@ -131,7 +136,7 @@ def start_review_stream(
     window_seconds: int = 300,
     archive_seconds: int = 900,
     delay: str = "30 minutes",
-    shards: int = 4,
+    shards: int | None = None,
     max_records_per_file: int = 5_000_000,
     trigger: str | None = None,
     stats: bool = True,
@@ -139,9 +144,8 @@ def start_review_stream(
 ) -> list[StreamingQuery]:
     """Start intake and statistics on a message stream.
 
-    Each 900-second window is written by ``shards`` tasks per micro-batch; a file holds at most
-    ``max_records_per_file`` rows, so a busy window is cut into more files rather than a few very
-    large ones. With an available-now trigger the statistics start when intake has read everything,
+    A busy window is cut into more files than a quiet one, by its size in each micro-batch, unless
+    ``shards`` fixes their number. A file holds at most ``max_records_per_file`` rows. With an available-now trigger the statistics start when intake has read everything,
     and there are no heartbeats.
     """
     spark = messages.sparkSession
@@ -178,7 +182,11 @@ def read_stats(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived reviews, each message once, with ``day`` and ``hhmm`` read as strings."""
-    rows = spark.read.schema(ARCHIVE_OUTPUT).parquet(path)
+    return each_once(spark.read.schema(ARCHIVE_OUTPUT).parquet(path))
+
+
+def each_once(rows: DataFrame) -> DataFrame:
+    """Archived rows without the copies that redeliveries left."""
     return rows.groupBy("message_id", "day", "hhmm", "url", "score", "post_time").agg(
         F.min("processing_time").alias("processing_time"))
 
