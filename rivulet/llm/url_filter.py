@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import lower_ascii
+from rivulet.llm.common import lower_ascii, saved
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -22,7 +22,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
     Each URL is expanded only into the host suffixes and path prefixes whose lengths occur among
     the rules, so a long URL gives no more expressions than a short one. Expressions meet the rules
-    on 32 bits of their digest; the full digest then confirms.
+    on 32 bits of their digest; the full digest then confirms. Each distinct pair of host and path is
+    expanded once and without the other columns, so a URL of very many pages costs no more than another.
+    The rules are written first: knowing their size, Spark sends a small table to all tasks.
     """
     rule = F.concat("host", "path")
     rules = rules.select(
@@ -40,14 +42,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         ).alias("found"),
     )
     shapes = [tuple(r) for r in rules.select("labels", "chars").distinct().collect()]
-    rules = rules.select(F.substring("full", 1, 8).alias("short"), "full", "found")
+    rules = saved(rules.select(F.substring("full", 1, 8).alias("short"), "full", "found"), "url-rules")
 
     after = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "(?s)^.*?://(.*)$", 1)
     host = lower_ascii(F.regexp_extract(after, "^[^/?#]*", 0))
     path = F.regexp_extract(after, "^[^/?#]*([^?#]*)", 1)
-    rows = pages.select(
-        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no"), host.alias("host"), path.alias("path")
-    )
+    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     expressions = [
         F.when(
             (F.size(F.split("host", "\\.", -1)) >= labels) & (F.char_length("path") >= chars),
@@ -56,18 +56,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         for labels, chars in sorted(shapes)
     ]
     expressions = F.array_compact(F.array(*expressions)) if expressions else F.array().cast("array<string>")
-    tried = rows.withColumn("full", F.explode_outer(expressions)).withColumn("full", F.sha2("full", 256))
+    tried = rows.select("host", "path").distinct().withColumn("full", F.explode(expressions)).withColumn("full", F.sha2("full", 256))
     tried = tried.withColumn("short", F.substring("full", 1, 8))
     fits = (tried["short"] == rules["short"]) & (tried["full"] == rules["full"])
-    best = (
-        tried.join(rules, fits, "left")
-        .groupBy("row_no", "host", "path")
-        .agg(F.max("found").alias("found"), F.any_value("row").alias("row"))
-    )
+    best = tried.join(rules, fits).groupBy("host", "path").agg(F.max("found").alias("found"))
     result = {c: F.col("row")[c] for c in pages.columns} | {
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": F.col("found.rule"),
         "verdict": F.coalesce("found.verdict", F.lit(default)),
     }
-    return best.select(*[value.alias(name) for name, value in result.items()])
+    return rows.join(best, ["host", "path"], "left").select(*[value.alias(name) for name, value in result.items()])
